@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anemolog.schema import DAILY_FILE_PATTERN, PHYSICAL
+from anemolog.operators.merge import MERGED_READINGS_CTE
+from anemolog.schema import PHYSICAL
 
 KEYS = ["station_id"]
 
@@ -153,3 +154,77 @@ def filter_period(readings: DataFrame) -> DataFrame:
     return out.select("station_id", "period", days_col.alias("days")).withColumn(
         "n_days", F.size("days").cast("int")
     )
+
+
+# Reference SQL over views named after the tables, used by tests to check
+# the Spark jobs on small tables.
+FILE_DAYS_CTE = r"""
+file_days AS (
+  SELECT DISTINCT station_id,
+    CAST(try_strptime(regexp_extract(source_file, '^(\d{4}_\d{2}_\d{2})', 1), '%Y_%m_%d') AS DATE) AS day
+  FROM readings
+  WHERE CAST(try_strptime(regexp_extract(source_file, '^(\d{4}_\d{2}_\d{2})', 1), '%Y_%m_%d') AS DATE) IS NOT NULL
+)"""
+
+TIME_EXTENT_SQL = """
+SELECT station_id, min(ts) AS first_ts, max(ts) AS last_ts,
+  (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_seconds
+FROM readings GROUP BY station_id"""
+
+AVAILABLE_DAYS_SQL = "WITH" + FILE_DAYS_CTE + "\nSELECT station_id, day FROM file_days"
+
+MISSING_DAYS_SQL = "WITH" + FILE_DAYS_CTE + """,
+spans AS (SELECT station_id, min(day) AS lo, max(day) AS hi FROM file_days GROUP BY station_id HAVING count(*) >= 2),
+cal AS (SELECT station_id, lo + CAST(unnest(range(1, hi - lo)) AS INTEGER) AS day FROM spans)
+SELECT station_id, day FROM cal c
+WHERE NOT EXISTS (SELECT 1 FROM file_days d WHERE d.station_id = c.station_id AND d.day = c.day)"""
+
+GAP_REPORT_SQL = """
+WITH days AS (SELECT DISTINCT station_id, CAST(ts AS DATE) AS day FROM readings),
+spans AS (SELECT station_id, min(day) AS lo, max(day) AS hi FROM days GROUP BY station_id),
+cal AS (SELECT station_id, lo + CAST(unnest(range(1, hi - lo)) AS INTEGER) AS day FROM spans),
+empty AS (SELECT * FROM cal c WHERE NOT EXISTS (SELECT 1 FROM days d WHERE d.station_id = c.station_id AND d.day = c.day)),
+runs AS (SELECT station_id, day, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER) AS grp FROM empty),
+sized AS (SELECT *, count(*) OVER (PARTITION BY station_id, grp) AS len FROM runs)
+SELECT station_id, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS gap_days
+FROM sized WHERE len > 7 GROUP BY station_id, grp
+UNION ALL
+SELECT station_id, day, day, 1 FROM sized WHERE len <= 7"""
+
+QUALITY_REPORT_SQL = "WITH" + MERGED_READINGS_CTE + """
+SELECT station_id, CAST(ts AS DATE) AS date, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts,
+  (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_seconds,
+  count(*) FILTER (WHERE error_value > 0) AS error_rows,
+  count(*) FILTER (WHERE error_value <> 0) AS nonzero_error_rows
+FROM src GROUP BY 1, 2"""
+
+COLUMN_STATS_SQL = "WITH" + MERGED_READINGS_CTE + """,
+long AS (
+  SELECT * FROM (SELECT station_id, CAST(ts AS DATE) AS date, u, v, w, speed_2d, speed_3d, azimuth_deg,
+    elev_deg, press_pa, temp_c, hum_rh, sonic_temp_c FROM src) UNPIVOT INCLUDE NULLS (x FOR measure IN (u, v, w, speed_2d, speed_3d, azimuth_deg, elev_deg, press_pa, temp_c, hum_rh, sonic_temp_c))
+)
+SELECT station_id, date, measure, count(x) AS n, quantile_cont(x, 0.5) AS median, avg(x) AS mean,
+  min(x) AS min, max(x) AS max, max(x) - min(x) AS range
+FROM long GROUP BY 1, 2, 3"""
+
+FILTER_PERIOD_SQL = "WITH" + FILE_DAYS_CTE + """,
+latest AS (SELECT station_id, max(day) AS l FROM file_days GROUP BY station_id),
+p AS (
+  SELECT station_id, 'today' AS period, l AS lo, l AS hi, l FROM latest UNION ALL
+  SELECT station_id, 'yesterday', l - 1, l - 1, l FROM latest UNION ALL
+  SELECT station_id, 'this week', l - 6, l, l FROM latest UNION ALL
+  SELECT station_id, 'last week', l - 13, l - 7, l FROM latest UNION ALL
+  SELECT station_id, 'this month', CAST(date_trunc('month', l) AS DATE), last_day(l), l FROM latest UNION ALL
+  SELECT station_id, 'last month', CAST(date_trunc('month', l) - INTERVAL 1 MONTH AS DATE),
+    CAST(date_trunc('month', l) AS DATE) - 1, l FROM latest
+),
+listed AS (
+  SELECT p.station_id, p.period, p.l,
+    list_sort(list(d.day) FILTER (WHERE d.day IS NOT NULL)) AS days
+  FROM p LEFT JOIN file_days d ON d.station_id = p.station_id AND d.day BETWEEN p.lo AND p.hi
+  GROUP BY p.station_id, p.period, p.l
+)
+SELECT station_id, period,
+  CASE WHEN period = 'yesterday' THEN [l - 1] ELSE coalesce(days, []) END AS days,
+  CAST(len(CASE WHEN period = 'yesterday' THEN [l - 1] ELSE coalesce(days, []) END) AS INTEGER) AS n_days
+FROM listed"""

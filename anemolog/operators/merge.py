@@ -22,10 +22,12 @@ def merge_readings(readings: DataFrame, keys: tuple[str, ...] = ("station_id",))
     Written as a grouped ``min`` of a struct led by ``seq``: a hash
     aggregate with a map-side partial step, so retried inserts collapse
     before the shuffle, and no key holds more than its own duplicates.
-    Rows sharing the lowest seq are copies, so the struct order that breaks
-    such ties does not matter.
+    Rows sharing the lowest seq are copies of one line; when one copy lost
+    a value to a dropout, the most complete copy is kept.
     """
-    payload = F.struct(F.col("seq"), *[nan_to_null(m).alias(m) for m in MEASURES])
+    values = [nan_to_null(m).alias(m) for m in MEASURES]
+    missing = sum((F.when(nan_to_null(m).isNull(), 1).otherwise(0) for m in MEASURES), F.lit(0))
+    payload = F.struct(F.col("seq"), missing.alias("_missing"), *values)
     merged = readings.groupBy(*keys, "ts").agg(F.min(payload).alias("_row"))
     return merged.select(
         *keys,
@@ -60,7 +62,13 @@ merged AS (
     u, v, w, speed_2d, speed_3d, azimuth_deg, elev_deg, press_pa, temp_c,
     hum_rh, sonic_temp_c, error_value
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY station_id, ts ORDER BY seq) AS rn_
+    SELECT *, row_number() OVER (PARTITION BY station_id, ts ORDER BY seq,
+      (u IS NULL)::INT + (v IS NULL)::INT + (w IS NULL)::INT + (speed_2d IS NULL)::INT + (speed_3d IS NULL)::INT
+      + (azimuth_deg IS NULL)::INT + (elev_deg IS NULL)::INT + (press_pa IS NULL)::INT + (temp_c IS NULL)::INT
+      + (hum_rh IS NULL)::INT + (sonic_temp_c IS NULL)::INT + (error_value IS NULL)::INT,
+      u NULLS FIRST, v NULLS FIRST, w NULLS FIRST, speed_2d NULLS FIRST, speed_3d NULLS FIRST,
+      azimuth_deg NULLS FIRST, elev_deg NULLS FIRST, press_pa NULLS FIRST, temp_c NULLS FIRST,
+      hum_rh NULLS FIRST, sonic_temp_c NULLS FIRST, error_value NULLS FIRST) AS rn_
     FROM src
   ) WHERE rn_ = 1
 )"""

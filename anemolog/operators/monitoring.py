@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anemolog.functions.numeric import micros_of
+from anemolog.operators.merge import MERGED_READINGS_CTE
 
 KEYS = ["station_id"]
 
@@ -118,3 +119,32 @@ def stalled_feeds(landed_files: DataFrame, stations: DataFrame, as_of, stall_sec
         *KEYS, "newest_modified_at", age.alias("age_seconds"),
         F.coalesce(age >= F.lit(stall_seconds), F.lit(True)).alias("stalled"),
     )
+
+
+# Reference SQL over views named after the tables, used by tests to check
+# the Spark jobs on small tables (with the jobs' default parameters).
+FRESHNESS_SQL = """
+WITH latest AS (SELECT station_id, max(ts) AS latest_ts FROM readings WHERE ts <= TIMESTAMP '2024-11-20 00:00:00' GROUP BY station_id)
+SELECT s.station_id, l.latest_ts,
+  (epoch_us(TIMESTAMP '2024-11-20 00:00:00') - epoch_us(l.latest_ts)) / 60e6 AS age_minutes,
+  coalesce((epoch_us(TIMESTAMP '2024-11-20 00:00:00') - epoch_us(l.latest_ts)) / 60e6 <= 30, false) AS fresh
+FROM stations s LEFT JOIN latest l USING (station_id) WHERE s.active"""
+
+SAMPLING_RATE_SQL = "WITH" + MERGED_READINGS_CTE + """,
+last10 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts DESC, seq DESC) AS rn FROM merged) WHERE rn <= 10),
+spans AS (SELECT station_id, count(*) AS n, min(ts) AS lo, max(ts) AS hi FROM last10 GROUP BY station_id),
+rates AS (
+  SELECT s.station_id, CASE WHEN p.n >= 2 THEN (epoch_us(p.hi) - epoch_us(p.lo)) / 1e6 / (p.n - 1) ELSE 1.0 END AS mean_interval_s
+  FROM stations s LEFT JOIN spans p USING (station_id) WHERE s.active
+)
+SELECT station_id, mean_interval_s, CASE WHEN mean_interval_s < 0.1 THEN 'high' ELSE 'low' END AS rate FROM rates"""
+
+STALLED_FEEDS_SQL = """
+WITH newest AS (
+  SELECT station_id, max(modified_at) AS newest_modified_at FROM landed_files
+  WHERE modified_at <= TIMESTAMP '2024-12-01 12:00:00' GROUP BY station_id
+)
+SELECT s.station_id, n.newest_modified_at,
+  (epoch_us(TIMESTAMP '2024-12-01 12:00:00') - epoch_us(n.newest_modified_at)) / 1e6 AS age_seconds,
+  coalesce((epoch_us(TIMESTAMP '2024-12-01 12:00:00') - epoch_us(n.newest_modified_at)) / 1e6 >= 5, true) AS stalled
+FROM stations s LEFT JOIN newest n USING (station_id) WHERE s.active"""

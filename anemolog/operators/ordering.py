@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anemolog.functions.units import compass_point
+from anemolog.operators.merge import MERGED_READINGS_CTE
 from anemolog.schema import MEASURES
 
 KEYS = ("station_id",)
@@ -126,3 +127,44 @@ def current_conditions(merged: DataFrame) -> DataFrame:
         F.col("_r.speed_3d").alias("speed_3d"),
         compass_point(F.col("_r.azimuth_deg")).alias("compass"),
     )
+
+
+# Reference SQL over views named after the tables, used by tests to check
+# the Spark jobs on small tables.
+_MEASURE_LIST = "u, v, w, speed_2d, speed_3d, azimuth_deg, elev_deg, press_pa, temp_c, hum_rh, sonic_temp_c, error_value"
+_INDEXED_CTE = """,
+indexed AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts, seq) - 1 AS idx FROM merged)"""
+
+INDEX_BY_TIME_SQL = "WITH" + MERGED_READINGS_CTE + _INDEXED_CTE + """
+SELECT station_id, ts, seq, idx FROM indexed"""
+
+EVERY_NTH_SQL = "WITH" + MERGED_READINGS_CTE + _INDEXED_CTE + f"""
+SELECT station_id, idx, ts, seq, {_MEASURE_LIST} FROM indexed WHERE idx % 10 = 0"""
+
+EVENLY_SPACED_SQL = "WITH" + MERGED_READINGS_CTE + _INDEXED_CTE + """,
+sizes AS (SELECT station_id, count(*) AS n FROM merged GROUP BY station_id),
+targets AS (
+  SELECT station_id, CAST(i AS INTEGER) AS i, CAST(round_even(i * (n - 1) / 99.0, 0) AS BIGINT) AS pos
+  FROM sizes, range(0, 100) t(i)
+)
+SELECT t.station_id, t.i, t.pos, x.ts, x.seq, x.speed_3d, x.azimuth_deg
+FROM targets t JOIN indexed x ON x.station_id = t.station_id AND x.idx = t.pos"""
+
+_HEAD_TAIL_SQL = "WITH" + MERGED_READINGS_CTE + """,
+ranked AS (
+  SELECT *, CAST(ts AS DATE) AS date,
+    row_number() OVER (PARTITION BY station_id, CAST(ts AS DATE) ORDER BY ts {order}, seq {order}) AS rn,
+    count(*) OVER (PARTITION BY station_id, CAST(ts AS DATE)) AS day_rows
+  FROM src
+)
+SELECT station_id, date, CAST({pos} AS INTEGER) AS pos, ts, seq, """ + _MEASURE_LIST + """, day_rows
+FROM ranked WHERE rn <= 5"""
+
+FIRST_READINGS_SQL = _HEAD_TAIL_SQL.format(order="ASC", pos="rn")
+LAST_READINGS_SQL = _HEAD_TAIL_SQL.format(order="DESC", pos="least(5, day_rows) - rn + 1")
+
+CURRENT_CONDITIONS_SQL = "WITH" + MERGED_READINGS_CTE + """,
+latest AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts DESC, seq DESC) AS rn FROM merged)
+SELECT station_id, ts, temp_c, press_pa, hum_rh, speed_3d,
+  ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][CAST(floor((((azimuth_deg + 22.5) % 360) + 360) % 360 / 45) AS INTEGER) + 1] AS compass
+FROM latest WHERE rn = 1"""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from anemolog.functions.numeric import micros_of
 from anemolog.functions.units import mph
+from anemolog.operators.merge import MERGED_READINGS_CTE
 
 KEYS = ("station_id",)
 
@@ -193,3 +194,73 @@ def lag_features(indexed: DataFrame, features: Sequence[str], steps: int = 10,
                                   for t in range(steps) for f in features])}
     framed = over_row_frames(indexed, cols, steps, keys)
     return framed.where(F.col("idx") >= steps).select(*keys, "ts", "seq", "lags", F.col("speed_3d").alias("target"))
+
+
+# Reference SQL over views named after the tables, used by tests to check
+# the Spark jobs on small tables.
+_W = "PARTITION BY station_id ORDER BY ts, seq"
+
+
+def _frame(n: int) -> str:
+    return f"({_W} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+ROLLING_GUST_SQL = "WITH" + MERGED_READINGS_CTE + """
+SELECT station_id, ts, seq, max(speed_2d * 2.23694) OVER (PARTITION BY station_id ORDER BY epoch_us(ts)
+  RANGE BETWEEN 179999999 PRECEDING AND CURRENT ROW) AS gust_mph
+FROM merged"""
+
+GUSTINESS_SQL = "WITH" + MERGED_READINGS_CTE + f"""
+SELECT station_id, ts, seq,
+  CASE WHEN count(speed_3d) OVER {_frame(10)} = 10 THEN stddev_samp(speed_3d) OVER {_frame(10)} END AS gustiness
+FROM merged"""
+
+DIRECTION_VARIABILITY_SQL = "WITH" + MERGED_READINGS_CTE + f"""
+SELECT station_id, ts, seq,
+  CASE WHEN count(azimuth_deg) OVER {_frame(10)} = 10 THEN stddev_samp(azimuth_deg) OVER {_frame(10)} END AS dir_std
+FROM merged"""
+
+PRESSURE_CHANGE_SQL = "WITH" + MERGED_READINGS_CTE + f"""
+SELECT station_id, ts, seq, press_pa - lag(press_pa) OVER ({_W}) AS press_change FROM merged"""
+
+_PEAK_SQL = """,
+framed AS ({inner}),
+peaks AS (SELECT *, max(val) OVER (PARTITION BY station_id) AS top FROM framed)
+SELECT station_id, max(val) AS {out}, min(ts) FILTER (WHERE val = top) AS at_ts FROM peaks GROUP BY station_id"""
+
+SUSTAINED_WIND_SQL = "WITH" + MERGED_READINGS_CTE + _PEAK_SQL.format(
+    inner=f"SELECT station_id, ts, CASE WHEN count(speed_3d) OVER {_frame(30)} = 30 "
+          f"THEN avg(speed_3d) OVER {_frame(30)} END AS val FROM merged",
+    out="max_sustained",
+)
+
+GUST_FACTOR_SQL = "WITH" + MERGED_READINGS_CTE + _PEAK_SQL.format(
+    inner=f"SELECT station_id, ts, speed_3d / nullif(CASE WHEN count(speed_3d) OVER {_frame(600)} = 600 "
+          f"THEN avg(speed_3d) OVER {_frame(600)} END, 0) AS val FROM merged",
+    out="max_gust_factor",
+)
+
+THERMAL_STABILITY_SQL = "WITH" + MERGED_READINGS_CTE + f""",
+d AS (SELECT station_id, ts, seq, w, temp_c - lag(temp_c) OVER ({_W}) AS dt FROM merged),
+g AS (SELECT station_id, w, CASE WHEN count(dt) OVER {_frame(10)} = 10 THEN avg(dt) OVER {_frame(10)} END AS gradient FROM d)
+SELECT station_id, count(*) FILTER (WHERE gradient IS NOT NULL AND w IS NOT NULL) AS n_pairs,
+  regr_sxy(w, gradient) / nullif(sqrt(regr_sxx(w, gradient) * regr_syy(w, gradient)), 0) AS stability_corr
+FROM g GROUP BY station_id"""
+
+WIND_SHEAR_SQL = "WITH" + MERGED_READINGS_CTE + f""",
+d AS (SELECT station_id, elev_deg, u - lag(u) OVER ({_W}) AS du, v - lag(v) OVER ({_W}) AS dv FROM merged),
+s AS (SELECT *, sqrt(du * du + dv * dv) / nullif(abs(elev_deg), 0) AS shear FROM d)
+SELECT station_id, avg(shear) AS mean_shear, count(shear) AS defined_rows,
+  count(*) FILTER (WHERE du IS NOT NULL AND dv IS NOT NULL AND elev_deg = 0) AS undefined_rows
+FROM s GROUP BY station_id"""
+
+_LAG_FEATURES = ["u", "v", "w", "speed_2d", "azimuth_deg", "elev_deg", "press_pa", "temp_c", "hum_rh",
+                 "sonic_temp_c", "CAST(hour(ts) AS DOUBLE)", "CAST(day(ts) AS DOUBLE)"]
+
+LAG_FEATURES_SQL = "WITH" + MERGED_READINGS_CTE + """,
+lagged AS (
+  SELECT station_id, ts, seq, speed_3d AS target, row_number() OVER (""" + _W + """) - 1 AS idx,
+    [""" + ", ".join(f"lag({f}, {10 - t}) OVER ({_W})" for t in range(10) for f in _LAG_FEATURES) + """] AS lags
+  FROM merged
+)
+SELECT station_id, ts, seq, lags, target FROM lagged WHERE idx >= 10"""

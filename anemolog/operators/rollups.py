@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anemolog.functions.numeric import circular_mean, floor_time
+from anemolog.operators.merge import MERGED_READINGS_CTE
 
 KEYS = ["station_id"]
 
@@ -74,3 +75,43 @@ def daily_summary(merged: DataFrame) -> DataFrame:
         F.coalesce("_f.hum_rh__mean", zero).alias("hum_mean"),
         F.coalesce("_f.press_pa__mean", zero).alias("press_mean"),
     )
+
+
+# Reference SQL over views named after the tables, used by tests to check
+# the Spark jobs on small tables.
+_CIRC_SQL = """CASE WHEN count(azimuth_deg) > 0 THEN
+      (((degrees(atan2(avg(sin(radians(azimuth_deg))), avg(cos(radians(azimuth_deg))))) % 360) + 360) % 360) END"""
+
+HOURLY_ROLLUP_SQL = "WITH" + MERGED_READINGS_CTE + """,
+long AS (
+  SELECT * FROM (SELECT station_id, date_trunc('hour', ts) AS hour_start, u, v, w, speed_2d, speed_3d, elev_deg,
+    press_pa, temp_c, hum_rh, sonic_temp_c, azimuth_deg FROM merged) UNPIVOT INCLUDE NULLS (x FOR measure IN (u, v, w, speed_2d, speed_3d, elev_deg, press_pa, temp_c, hum_rh, sonic_temp_c, azimuth_deg))
+),
+stats AS (SELECT station_id, hour_start, measure, count(x) AS n, avg(x) AS mean, min(x) AS min, max(x) AS max FROM long GROUP BY 1, 2, 3),
+circ AS (SELECT station_id, date_trunc('hour', ts) AS hour_start, """ + _CIRC_SQL + """ AS circ FROM merged GROUP BY 1, 2),
+spans AS (SELECT station_id, CAST(hour_start AS DATE) AS d, min(hour_start) AS lo, max(hour_start) AS hi FROM stats GROUP BY 1, 2),
+grid AS (SELECT station_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour_start FROM spans),
+measures AS (SELECT * FROM (VALUES ('u'), ('v'), ('w'), ('speed_2d'), ('speed_3d'), ('elev_deg'), ('press_pa'), ('temp_c'),
+  ('hum_rh'), ('sonic_temp_c'), ('azimuth_deg')) m(measure))
+SELECT g.station_id, g.hour_start, m.measure, coalesce(s.n, 0) AS n, s.mean, s.min, s.max,
+  CASE WHEN m.measure = 'azimuth_deg' THEN c.circ END AS circ_mean
+FROM grid g CROSS JOIN measures m
+LEFT JOIN stats s ON s.station_id = g.station_id AND s.hour_start = g.hour_start AND s.measure = m.measure
+LEFT JOIN circ c ON c.station_id = g.station_id AND c.hour_start = g.hour_start"""
+
+DAILY_SUMMARY_SQL = "WITH" + MERGED_READINGS_CTE + """,
+h AS (SELECT *, date_trunc('hour', ts) AS hour_start FROM merged),
+days AS (SELECT station_id, date, count(*) AS total_records, min(hour_start) AS first_hour, max(hour_start) AS last_hour FROM h GROUP BY 1, 2),
+first_stats AS (
+  SELECT d.station_id, d.date, avg(temp_c) AS temp_mean, min(temp_c) AS temp_min, max(temp_c) AS temp_max,
+    avg(sonic_temp_c) AS sonic_mean, avg(speed_2d) AS speed_2d_mean, avg(speed_3d) AS speed_3d_mean,
+    avg(hum_rh) AS hum_mean, avg(press_pa) AS press_mean
+  FROM days d JOIN h ON h.station_id = d.station_id AND h.hour_start = d.first_hour GROUP BY 1, 2
+)
+SELECT d.station_id, d.date, d.total_records,
+  CAST(date_diff('hour', d.first_hour, d.last_hour) + 1 AS INTEGER) AS hours_recorded,
+  d.first_hour, CAST(hour(d.first_hour) AS INTEGER) AS hour,
+  coalesce(temp_mean, 0.0) AS temp_mean, coalesce(temp_min, 0.0) AS temp_min, coalesce(temp_max, 0.0) AS temp_max,
+  coalesce(sonic_mean, 0.0) AS sonic_mean, coalesce(speed_2d_mean, 0.0) AS speed_2d_mean,
+  coalesce(speed_3d_mean, 0.0) AS speed_3d_mean, coalesce(hum_mean, 0.0) AS hum_mean, coalesce(press_mean, 0.0) AS press_mean
+FROM days d JOIN first_stats f USING (station_id, date)"""

@@ -11,6 +11,7 @@ from anemolog.functions.numeric import rint_to
 from anemolog.functions.units import (
     c_to_f, compass_point, dew_point_linear, dew_point_magnus, flow_bearing, flow_vector, hpa, mph,
 )
+from anemolog.operators.merge import MERGED_READINGS_CTE
 from anemolog.schema import MEASURES, PCA_BASE, PHYSICAL
 
 
@@ -138,3 +139,80 @@ def wind_arrows(thinned: DataFrame) -> DataFrame:
         "station_id", "idx", "ts", mph("speed_2d").alias("speed_2d_mph"),
         flow_bearing("azimuth_deg").alias("flow_bearing"), dx.alias("dx"), dy.alias("dy"),
     )
+
+
+# Reference SQL over views named after the tables, used by tests to check
+# the Spark jobs on small tables.
+_MEASURE_LIST = "u, v, w, speed_2d, speed_3d, azimuth_deg, elev_deg, press_pa, temp_c, hum_rh, sonic_temp_c"
+
+SCAN_READINGS_SQL = "WITH" + MERGED_READINGS_CTE + f"""
+SELECT station_id, seq, ts, {_MEASURE_LIST} FROM src
+WHERE ts BETWEEN TIMESTAMP '2024-10-01 00:00:00' AND TIMESTAMP '2024-10-07 23:59:59.999999'"""
+
+FILTER_DATES_SQL = "WITH" + MERGED_READINGS_CTE + f"""
+SELECT station_id, ts, seq, {_MEASURE_LIST}, error_value FROM merged
+WHERE date BETWEEN DATE '2024-10-01' AND DATE '2024-10-15'"""
+
+FILTER_RECENT_SQL = "WITH" + MERGED_READINGS_CTE + f""",
+latest AS (SELECT station_id, max(ts) AS l FROM merged GROUP BY station_id)
+SELECT m.station_id, ts, seq, {_MEASURE_LIST}, error_value FROM merged m JOIN latest USING (station_id)
+WHERE m.date BETWEEN CAST(l - INTERVAL 72 HOUR AS DATE) AND CAST(l AS DATE)"""
+
+ERROR_ROWS_SQL = "WITH" + MERGED_READINGS_CTE + """
+SELECT station_id, ts, seq, error_value FROM merged WHERE error_value > 0"""
+
+COMPLETE_CASES_SQL = "WITH" + MERGED_READINGS_CTE + """
+SELECT station_id, ts, seq, u, v, w, speed_2d, azimuth_deg, elev_deg, press_pa, temp_c, hum_rh, sonic_temp_c
+FROM merged
+WHERE u IS NOT NULL AND v IS NOT NULL AND w IS NOT NULL AND speed_2d IS NOT NULL AND azimuth_deg IS NOT NULL
+  AND elev_deg IS NOT NULL AND press_pa IS NOT NULL AND temp_c IS NOT NULL AND hum_rh IS NOT NULL
+  AND sonic_temp_c IS NOT NULL"""
+
+DISPLAY_READINGS_SQL = "WITH" + MERGED_READINGS_CTE + """
+SELECT station_id, ts, round_even(press_pa * 100, 0) / 100 AS press_pa,
+  round_even((temp_c * 9.0 / 5.0 + 32.0) * 100, 0) / 100 AS temp_f,
+  round_even(hum_rh * 100, 0) / 100 AS hum_rh,
+  round_even(speed_3d * 2.23694 * 100, 0) / 100 AS speed_3d_mph
+FROM merged"""
+
+SCATTER_POINTS_SQL = "WITH" + MERGED_READINGS_CTE + """
+SELECT station_id, ts, temp_c AS x, speed_2d AS y, hum_rh AS colour FROM merged"""
+
+_DEW_MAGNUS_SQL = """(237.7 * (17.27 * temp_c / (237.7 + temp_c) + ln(hum_rh / 100.0))
+    / (17.27 - (17.27 * temp_c / (237.7 + temp_c) + ln(hum_rh / 100.0))))"""
+
+DERIVED_MEASURES_SQL = "WITH" + MERGED_READINGS_CTE + f"""
+SELECT station_id, ts, speed_2d * 2.23694 AS speed_2d_mph, speed_3d * 2.23694 AS speed_3d_mph,
+  temp_c * 9.0 / 5.0 + 32.0 AS temp_f, press_pa / 100.0 AS press_hpa,
+  CASE WHEN hum_rh > 0 THEN {_DEW_MAGNUS_SQL} END AS dew_magnus_c,
+  temp_c - (100.0 - hum_rh) / 5.0 AS dew_linear_c,
+  ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][CAST(floor((((azimuth_deg + 22.5) % 360) + 360) % 360 / 45) AS INTEGER) + 1] AS compass,
+  (((azimuth_deg + 180.0) % 360) + 360) % 360 AS flow_bearing,
+  CAST(hour(ts) AS INTEGER) AS hour, CAST(day(ts) AS INTEGER) AS day_of_month,
+  sonic_temp_c - temp_c AS sonic_delta
+FROM merged"""
+
+_INDEXED_CTE = """,
+indexed AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts, seq) - 1 AS idx FROM merged)"""
+
+ENVIRONMENT_SERIES_SQL = "WITH" + MERGED_READINGS_CTE + _INDEXED_CTE + f"""
+SELECT station_id, idx, ts, temp_c * 9.0 / 5.0 + 32.0 AS temp_f, sonic_temp_c * 9.0 / 5.0 + 32.0 AS sonic_temp_f,
+  CASE WHEN hum_rh > 0 THEN {_DEW_MAGNUS_SQL} * 9.0 / 5.0 + 32.0 END AS dew_point_f, hum_rh, press_pa
+FROM indexed WHERE idx % 10 = 0"""
+
+WIND_SERIES_SQL = "WITH" + MERGED_READINGS_CTE + _INDEXED_CTE + """,
+gusts AS (
+  SELECT *, max(speed_2d * 2.23694) OVER (PARTITION BY station_id ORDER BY epoch_us(ts)
+    RANGE BETWEEN 179999999 PRECEDING AND CURRENT ROW) AS gust_mph
+  FROM indexed
+)
+SELECT station_id, idx, ts, speed_2d * 2.23694 AS speed_2d_mph, speed_3d * 2.23694 AS speed_3d_mph,
+  u * 2.23694 AS u_mph, v * 2.23694 AS v_mph, w * 2.23694 AS w_mph, gust_mph
+FROM gusts WHERE idx % 10 = 0"""
+
+WIND_ARROWS_SQL = "WITH" + MERGED_READINGS_CTE + _INDEXED_CTE + """,
+sized AS (SELECT *, greatest(1, CAST(floor(count(*) OVER (PARTITION BY station_id) / 200) AS BIGINT)) AS stride FROM indexed)
+SELECT station_id, idx, ts, speed_2d * 2.23694 AS speed_2d_mph,
+  (((azimuth_deg + 180.0) % 360) + 360) % 360 AS flow_bearing,
+  sin(radians(azimuth_deg) + pi()) AS dx, cos(radians(azimuth_deg) + pi()) AS dy
+FROM sized WHERE idx % stride = 0"""

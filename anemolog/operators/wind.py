@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from anemolog.functions.numeric import circular_mean, floor_time, micros_of
 from anemolog.functions.units import compass_point, mph
+from anemolog.operators.merge import MERGED_READINGS_CTE
 from anemolog.schema import SECTORS_16
 
 KEYS = ["station_id"]
@@ -132,3 +133,77 @@ def dominant_direction(merged: DataFrame, stations: DataFrame) -> DataFrame:
     return stations.select(*KEYS).join(best, KEYS, "left").select(
         *KEYS, F.coalesce("direction", F.lit("N/A")).alias("direction"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
+
+
+# Reference SQL over views named after the tables, used by tests to check
+# the Spark jobs on small tables.
+_LABELS_16 = "['N', 'NNE', 'NE', 'ENE', 'E', 'ESE', 'SE', 'SSE', 'S', 'SSW', 'SW', 'WSW', 'W', 'WNW', 'NW', 'NNW']"
+
+WIND_ROSE_SQL = "WITH" + MERGED_READINGS_CTE + """,
+tops AS (SELECT station_id, max(speed_2d * 2.23694) AS m FROM merged GROUP BY station_id HAVING count(*) >= 10 AND max(speed_2d * 2.23694) > 0),
+binned AS (
+  SELECT x.station_id,
+    CASE WHEN azimuth_deg >= 0 AND azimuth_deg <= 22.5 THEN 0
+         WHEN azimuth_deg > 22.5 AND azimuth_deg <= 360 THEN CAST(ceil(azimuth_deg / 22.5) AS INTEGER) - 1 END AS sector,
+    CASE WHEN s >= 0 AND s <= m THEN (CASE WHEN s > m * 1 / 6.0 THEN 1 ELSE 0 END) + (CASE WHEN s > m * 2 / 6.0 THEN 1 ELSE 0 END)
+      + (CASE WHEN s > m * 3 / 6.0 THEN 1 ELSE 0 END) + (CASE WHEN s > m * 4 / 6.0 THEN 1 ELSE 0 END)
+      + (CASE WHEN s > m * 5 / 6.0 THEN 1 ELSE 0 END) END AS band
+  FROM (SELECT station_id, azimuth_deg, speed_2d * 2.23694 AS s FROM merged) x JOIN tops t USING (station_id)
+),
+cells AS (SELECT station_id, sector, band, count(*) AS n FROM binned WHERE sector IS NOT NULL AND band IS NOT NULL GROUP BY 1, 2, 3),
+grid AS (SELECT station_id, m, CAST(c // 6 AS INTEGER) AS sector, CAST(c % 6 AS INTEGER) AS band FROM tops, range(0, 96) r(c)),
+full_grid AS (SELECT g.*, coalesce(c.n, 0) AS n FROM grid g LEFT JOIN cells c USING (station_id, sector, band))
+SELECT station_id, sector, """ + _LABELS_16 + """[sector + 1] AS sector_label, band,
+  m * band / 6.0 AS band_lo, m * (band + 1) / 6.0 AS band_hi, n,
+  100.0 * n / sum(n) OVER (PARTITION BY station_id) AS pct
+FROM full_grid"""
+
+WIND_ROSE_FIXED_SQL = "WITH" + MERGED_READINGS_CTE + """,
+counted AS (
+  SELECT station_id, speed_3d * 2.23694 AS s, ((azimuth_deg % 360) + 360) % 360 AS a FROM merged
+  WHERE speed_3d IS NOT NULL AND azimuth_deg IS NOT NULL
+),
+totals AS (SELECT station_id, count(*) AS total FROM counted GROUP BY station_id),
+cells AS (
+  SELECT station_id, CAST(floor((a + 11.25) / 22.5) AS INTEGER) % 16 AS sector,
+    CASE WHEN s >= 0 THEN CAST(least(floor(s / 5.0), 12) AS INTEGER) END AS band, count(*) AS n
+  FROM counted GROUP BY 1, 2, 3
+),
+grid AS (SELECT station_id, total, CAST(c // 13 AS INTEGER) AS sector, CAST(c % 13 AS INTEGER) AS band FROM totals, range(0, 208) r(c)),
+full_grid AS (SELECT g.*, coalesce(c.n, 0) AS n, 100.0 * coalesce(c.n, 0) / g.total AS pct FROM grid g LEFT JOIN cells c USING (station_id, sector, band))
+SELECT station_id, sector, """ + _LABELS_16 + """[sector + 1] AS sector_label, band, n, pct,
+  coalesce(sum(pct) OVER (PARTITION BY station_id, sector ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS base_pct
+FROM full_grid"""
+
+MEAN_DIRECTION_SQL = "WITH" + MERGED_READINGS_CTE + """,
+b AS (
+  SELECT station_id, time_bucket(INTERVAL 30 MINUTE, ts) AS bucket_start, count(azimuth_deg) AS n,
+    CASE WHEN count(azimuth_deg) > 0 THEN
+      (((degrees(atan2(avg(sin(radians(azimuth_deg))), avg(cos(radians(azimuth_deg))))) % 360) + 360) % 360) END AS mean_dir
+  FROM merged GROUP BY 1, 2
+),
+spans AS (SELECT station_id, min(bucket_start) AS lo, max(bucket_start) AS hi FROM b GROUP BY station_id),
+grid AS (SELECT station_id, unnest(generate_series(lo, hi, INTERVAL 30 MINUTE)) AS bucket_start FROM spans)
+SELECT g.station_id, g.bucket_start, coalesce(b.n, 0) AS n, b.mean_dir
+FROM grid g LEFT JOIN b USING (station_id, bucket_start)"""
+
+DIRECTION_SURFACE_SQL = "WITH" + MERGED_READINGS_CTE + """,
+indexed AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts, seq) - 1 AS idx FROM merged),
+sizes AS (SELECT station_id, count(*) AS n FROM merged GROUP BY station_id),
+targets AS (SELECT station_id, CAST(i AS INTEGER) AS i, CAST(round_even(i * (n - 1) / 99.0, 0) AS BIGINT) AS pos FROM sizes, range(0, 100) t(i)),
+picked AS (SELECT t.station_id, t.i, x.speed_3d, x.azimuth_deg FROM targets t JOIN indexed x ON x.station_id = t.station_id AND x.idx = t.pos)
+SELECT station_id, i, CAST(d AS INTEGER) AS direction,
+  speed_3d * 2.23694 * exp(-(least(abs(d - azimuth_deg), 360 - abs(d - azimuth_deg)) ^ 2) / (2 * 15.0 * 15.0)) AS value
+FROM picked, range(0, 361, 5) r(d)"""
+
+DOMINANT_DIRECTION_SQL = "WITH" + MERGED_READINGS_CTE + """,
+points AS (
+  SELECT station_id, ts, seq,
+    ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][CAST(floor((((azimuth_deg + 22.5) % 360) + 360) % 360 / 45) AS INTEGER) + 1] AS direction
+  FROM merged WHERE azimuth_deg IS NOT NULL
+),
+counts AS (SELECT station_id, direction, count(*) AS n, min(ts) AS first_ts, arg_min(seq, ts) AS first_seq FROM points GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY n DESC, first_ts, first_seq) AS rn FROM counts)
+SELECT s.station_id, coalesce(r.direction, 'N/A') AS direction, coalesce(r.n, 0) AS n
+FROM stations s LEFT JOIN ranked r ON r.station_id = s.station_id AND r.rn = 1
+WHERE s.active"""
