@@ -259,3 +259,23 @@ def sampling_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stalled_feeds(spark: SparkSession, tables_dir: str, as_of: str = "2024-12-01 12:00:00") -> DataFrame:
     return monitoring.stalled_feeds(load_table(spark, tables_dir, "landed_files"), load_stations(spark, tables_dir), as_of)
+
+
+# Landed files ---------------------------------------------------------------
+
+def read_daily_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.sources import landed
+
+    return landed.read_daily_csv(load_table(spark, tables_dir, "landed_files"), load_table(spark, tables_dir, "feed_lines"))
+
+
+def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.sources import landed
+
+    return landed.rejected_lines(load_table(spark, tables_dir, "landed_files"), load_table(spark, tables_dir, "feed_lines"))
+
+
+def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.sources import landed
+
+    return landed.file_inventory(load_table(spark, tables_dir, "landed_files"), load_table(spark, tables_dir, "feed_lines"))
