@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from anemolog.operators import coverage, monitoring, ordering, questions, rolling, rollups, selection, stats, wind
-from anemolog.operators.merge import merge_readings
+from anemolog.operators import merge as merging
 from anemolog.schema import PCA_FEATURES
 from anemolog.sources.tables import load_readings, load_stations, load_table
 
 
 def merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per station and timestamp, the lowest seq; NaN as NULL."""
-    return merge_readings(load_readings(spark, tables_dir))
+    return merging.merge_readings(load_readings(spark, tables_dir))
 
 
 def indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,3 +279,72 @@ def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.sources import landed
 
     return landed.file_inventory(load_table(spark, tables_dir, "landed_files"), load_table(spark, tables_dir, "feed_lines"))
+
+
+# Stored table -----------------------------------------------------------------
+
+def _scratch_table(spark: SparkSession, tables_dir: str) -> str:
+    """A new readings table holding a copy of the folder's stored readings."""
+    import uuid
+
+    from anemolog.sources import store
+
+    name = f"readings_{uuid.uuid4().hex[:12]}"
+    store.create_readings_table(spark, name, store.scratch_path(spark, name), load_table(spark, tables_dir, "readings"))
+    return name
+
+
+def ingest_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed files into a copy of the stored table; return the table after the load."""
+    from anemolog.schema import READINGS_COLUMNS
+    from anemolog.sources import store
+
+    table = _scratch_table(spark, tables_dir)
+    store.load_days(spark, table, load_table(spark, tables_dir, "landed_files"),
+                    load_table(spark, tables_dir, "feed_lines"), store.scratch_path(spark, "quarantine"))
+    return spark.table(table).select(*READINGS_COLUMNS)
+
+
+def delete_days(spark: SparkSession, tables_dir: str, start_date: str = "2024-10-01",
+                end_date: str = "2024-10-07") -> DataFrame:
+    """Delete a day range from a copy of the stored table; one summary row."""
+    from anemolog.sources import store
+
+    return store.delete_days(spark, _scratch_table(spark, tables_dir), start_date, end_date)
+
+
+def export_csv(spark: SparkSession, tables_dir: str, start_date: str = "2024-10-01", end_date: str = "2024-10-31",
+               station_id: str = "stn_roofmast_a") -> DataFrame:
+    """Export one station's day range as CSV and read the file back."""
+    from anemolog.sources import store
+
+    out_dir = store.scratch_path(spark, "export")
+    path = store.export_csv(spark, load_table(spark, tables_dir, "readings"), out_dir, start_date, end_date, station_id)
+    if path is None:
+        return spark.createDataFrame([], store.EXPORT_SCHEMA)
+    return store.read_export(spark, path)
+
+
+def merge_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the merged table (partitioned by date and station, sorted by ts) and read it back."""
+    from anemolog.operators.merge import MERGED_COLUMNS
+    from anemolog.sources import store
+
+    out = merged(spark, tables_dir)
+    path = store.scratch_path(spark, "merged")
+    store.write_merged(out, path)
+    return spark.read.schema(out.schema).parquet(path).select(*MERGED_COLUMNS)
+
+
+# Published results --------------------------------------------------------------
+
+def read_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.sources import results
+
+    return results.read_correlations(load_table(spark, tables_dir, "analysis_results"))
+
+
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.sources import results
+
+    return results.table_profile(load_table(spark, tables_dir, "readings"), load_table(spark, tables_dir, "analysis_results"))
