@@ -81,4 +81,4 @@ def test_publish_replaces_previous_version(spark, sf001):
     assert got.count() == 36 * len(stations)
     again = results.publish(published, docs)
     content = ["station_id", "collection", "type", "data", "created_at"]
-    assert sorted(again.select(*content).collect()) == sorted(published.select(*content).collect())
+    assert sorted(map(str, again.select(*content).collect())) == sorted(map(str, published.select(*content).collect()))
