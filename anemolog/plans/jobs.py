@@ -348,3 +348,69 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.sources import results
 
     return results.table_profile(load_table(spark, tables_dir, "readings"), load_table(spark, tables_dir, "analysis_results"))
+
+
+# Features and PCA -------------------------------------------------------------
+
+def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import features
+
+    return features.standardize(merged(spark, tables_dir))
+
+
+def pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import pca
+
+    return pca.pca_variance(pca.pca(merged(spark, tables_dir))[1])
+
+
+def pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import pca
+
+    return pca.pca_loadings(pca.pca(merged(spark, tables_dir))[1])
+
+
+def pca_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import pca
+
+    rows, comps = pca.pca(merged(spark, tables_dir))
+    return pca.pca_scores(rows, comps)
+
+
+def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import pca
+
+    return pca.top_features(pca.pca(merged(spark, tables_dir))[1])
+
+
+def label_high_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import features
+
+    return features.label_high_wind(merged(spark, tables_dir))
+
+
+def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import features
+
+    return features.holdout_split(merged(spark, tables_dir).select("station_id", "ts")).select("station_id", "ts", "is_test")
+
+
+def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import features
+
+    return features.chronological_split(indexed(spark, tables_dir)).select("station_id", "ts", "is_test")
+
+
+def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import features
+
+    labelled = merged(spark, tables_dir).select("station_id", "ts", features.high_wind_label(5.0).alias("label"))
+    return features.stratified_folds(labelled).select("station_id", "ts", "label", "fold")
+
+
+def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import features
+
+    split = features.chronological_split(indexed(spark, tables_dir))
+    train = split.where(~split["is_test"]).select("station_id", "ts", features.high_wind_label(5.0).alias("label"))
+    return features.balanced_weights(train).select("station_id", "ts", "label", "weight")
