@@ -414,3 +414,27 @@ def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = features.chronological_split(indexed(spark, tables_dir))
     train = split.where(~split["is_test"]).select("station_id", "ts", features.high_wind_label(5.0).alias("label"))
     return features.balanced_weights(train).select("station_id", "ts", "label", "weight")
+
+
+# Metrics on stand-in scores (2D speed scoring high 3D speed) ---------------------
+
+def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from anemolog.operators.ml import metrics
+
+    scored = metrics.stand_in_scores(merged(spark, tables_dir))
+    return metrics.classification_report(
+        scored.withColumn("prediction", F.when(F.col("score") >= 5.0, 1.0).otherwise(0.0)))
+
+
+def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import metrics
+
+    return metrics.roc_curve(metrics.stand_in_scores(merged(spark, tables_dir)))
+
+
+def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import metrics
+
+    return metrics.pr_curve(metrics.stand_in_scores(merged(spark, tables_dir)))
