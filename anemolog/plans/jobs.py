@@ -438,3 +438,47 @@ def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import metrics
 
     return metrics.pr_curve(metrics.stand_in_scores(merged(spark, tables_dir)))
+
+
+# Classifiers and forecasting -------------------------------------------------------
+
+def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import models
+
+    return models.fit_model(merged(spark, tables_dir), "LR")
+
+
+def fit_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import models
+
+    return models.fit_model(merged(spark, tables_dir), "DT")
+
+
+def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import models
+
+    return models.fit_model(merged(spark, tables_dir), "RF")
+
+
+def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import models
+
+    return models.cross_validate(models.prepared_rows(merged(spark, tables_dir), 5.0))
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import models
+
+    return models.threshold_sweep(merged(spark, tables_dir))
+
+
+def predicted_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import models
+
+    return models.predicted_events(merged(spark, tables_dir))
+
+
+def temporal_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.operators.ml import models
+
+    return models.temporal_importance(lag_features(spark, tables_dir), PCA_FEATURES, 10)
