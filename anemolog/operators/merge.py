@@ -25,9 +25,7 @@ def merge_readings(readings: DataFrame, keys: tuple[str, ...] = ("station_id",))
     Rows sharing the lowest seq are copies of one line; when one copy lost
     a value to a dropout, the most complete copy is kept.
     """
-    values = [nan_to_null(m).alias(m) for m in MEASURES]
-    missing = sum((F.when(nan_to_null(m).isNull(), 1).otherwise(0) for m in MEASURES), F.lit(0))
-    payload = F.struct(F.col("seq"), missing.alias("_missing"), *values)
+    payload = copy_order([nan_to_null(m).alias(m) for m in MEASURES])
     merged = readings.groupBy(*keys, "ts").agg(F.min(payload).alias("_row"))
     return merged.select(
         *keys,
@@ -38,6 +36,16 @@ def merge_readings(readings: DataFrame, keys: tuple[str, ...] = ("station_id",))
     )
 
 
+def copy_order(values=None) -> F.Column:
+    """Preference among rows of one (station, ts): lowest seq, then fewest missing values.
+
+    ``values`` defaults to the measure columns as they are (NaN already NULL).
+    """
+    cols = values if values is not None else [F.col(m) for m in MEASURES]
+    missing = sum((F.when(c.isNull(), 1).otherwise(0) for c in cols), F.lit(0))
+    return F.struct(F.col("seq"), missing.alias("_missing"), *cols)
+
+
 # The merged readings in SQL, as a common table expression named ``merged``
 # over a view ``readings``. Used by tests to check the Spark jobs.
 MERGED_READINGS_CTE = """

@@ -482,3 +482,17 @@ def temporal_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import models
 
     return models.temporal_importance(lag_features(spark, tables_dir), PCA_FEATURES, 10)
+
+
+# Streams -------------------------------------------------------------------------
+
+def rollup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.streaming import rollups as stream_rollups
+
+    return stream_rollups.rollup_stream(spark, tables_dir)
+
+
+def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.streaming import ingest
+
+    return ingest.ingest_stream(spark, tables_dir)
