@@ -19,19 +19,23 @@ MERGED_COLUMNS = ["station_id", "seq", "ts", "date"] + MEASURES
 def merge_readings(readings: DataFrame, keys: tuple[str, ...] = ("station_id",)) -> DataFrame:
     """Keep the lowest-``seq`` row of each (keys, ts); NaN becomes NULL.
 
-    Written as a grouped ``min`` of a struct led by ``seq``: a hash
-    aggregate with a map-side partial step, so retried inserts collapse
-    before the shuffle, and no key holds more than its own duplicates.
+    Written as a grouped ``min`` of a struct led by ``seq`` over rows
+    clustered by station and day.
     Rows sharing the lowest seq are copies of one line; when one copy lost
     a value to a dropout, the most complete copy is kept.
     """
     payload = copy_order([nan_to_null(m).alias(m) for m in MEASURES])
-    merged = readings.groupBy(*keys, "ts").agg(F.min(payload).alias("_row"))
+    # Shuffling on (keys, date) clusters every (keys, ts) group as well, and
+    # is the layout the day-level numbering and rollups need next, so the
+    # rows cross the network once. A station-day is bounded by the logging
+    # rate, so no partition grows with the table.
+    by_day = readings.withColumn("date", F.to_date("ts")).repartition(*keys, "date")
+    merged = by_day.groupBy(*keys, "date", "ts").agg(F.min(payload).alias("_row"))
     return merged.select(
         *keys,
         F.col("_row.seq").alias("seq"),
         "ts",
-        F.to_date("ts").alias("date"),
+        "date",
         *[F.col(f"_row.{m}").alias(m) for m in MEASURES],
     )
 

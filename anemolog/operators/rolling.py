@@ -59,6 +59,23 @@ def full_frame(value: Column, window: WindowSpec, n: int, agg: Callable[[Column]
     return F.when(F.count(value).over(frame) == n, agg(value).over(frame))
 
 
+def framed_mean(value: str, window: WindowSpec, n: int, out: str) -> dict[str, Column]:
+    """Columns giving ``out``, the mean of the last ``n`` values (NULL unless all are present).
+
+    A wide sliding frame is re-aggregated row by row; differences of running
+    totals cost the same for any width. Needs ``n`` rows of reach.
+    """
+    running = window.rowsBetween(Window.unboundedPreceding, 0)
+    total, count = f"{out}__sum", f"{out}__count"
+    in_frame = F.col(count) - F.coalesce(F.lag(count, n).over(window), F.lit(0))
+    frame_sum = F.col(total) - F.coalesce(F.lag(total, n).over(window), F.lit(0.0))
+    return {
+        total: F.sum(F.coalesce(F.col(value), F.lit(0.0))).over(running),
+        count: F.count(value).over(running),
+        out: F.when(in_frame == n, frame_sum / F.lit(float(n))),
+    }
+
+
 def rolling_max_by_time(df: DataFrame, value: str | Column, width_seconds: float, out: str,
                         keys: Sequence[str] = KEYS) -> DataFrame:
     """Max of ``value`` over rows of the same series with ts in (ts - width, ts].
@@ -140,9 +157,8 @@ def sustained_wind(indexed: DataFrame, n: int = 30, keys: Sequence[str] = KEYS)
 def gust_factor(indexed: DataFrame, n: int = 600, keys: Sequence[str] = KEYS) -> DataFrame:
     """Largest ratio of 3D speed to its ``n``-reading mean per station."""
     def cols(w):
-        mean = full_frame(F.col("speed_3d"), w, n, F.avg)
-        return {"_gf": F.try_divide(F.col("speed_3d"), mean)}
-    framed = over_row_frames(indexed, cols, n - 1, keys)
+        return {**framed_mean("speed_3d", w, n, "_mean"), "_gf": F.try_divide(F.col("speed_3d"), F.col("_mean"))}
+    framed = over_row_frames(indexed, cols, n, keys)
     return _peak_table(framed, "_gf", "max_gust_factor", keys)
 
 
