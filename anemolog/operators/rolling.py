@@ -206,8 +206,11 @@ def lag_features(indexed: DataFrame, features: Sequence[str], steps: int = 10,
     ``steps - t`` rows back; ``target`` is the current 3D speed.
     """
     def cols(w):
-        return {"lags": F.array(*[F.lag(f, steps - t).over(w).cast("double")
-                                  for t in range(steps) for f in features])}
+        # One frame of the previous ``steps`` rows, oldest first, flattened
+        # feature by feature: one window aggregate instead of one lag per value.
+        previous = F.collect_list(F.struct(*[F.col(f).cast("double").alias(f) for f in features])).over(
+            w.rowsBetween(-steps, -1))
+        return {"lags": F.flatten(F.transform(previous, lambda r: F.array(*[r[f] for f in features])))}
     framed = over_row_frames(indexed, cols, steps, keys)
     return framed.where(F.col("idx") >= steps).select(*keys, "ts", "seq", "lags", F.col("speed_3d").alias("target"))
 
