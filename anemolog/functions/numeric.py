@@ -78,3 +78,23 @@ def floor_time(ts: str | Column, seconds: int) -> Column:
     width = seconds * 1_000_000
     t = micros_of(c)
     return F.timestamp_add("MICROSECOND", F.floor(t / F.lit(width)) * F.lit(width) - t, c)
+
+
+def bin_column(col: str | Column, edges: list[float], right: bool = True, include_lowest: bool = False) -> Column:
+    """Index of the interval of ``edges`` holding each value; NULL outside every interval.
+
+    Right-closed bins are (e_i, e_i+1] (the first also holds e_0 with
+    ``include_lowest``); left-closed bins are [e_i, e_i+1) (the last also
+    holds its top edge with ``include_lowest``). Written as explicit edge
+    comparisons, which keeps boundary values where the definition puts them.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    out = None
+    last = len(edges) - 2
+    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
+        if right:
+            cond = ((c > lo) | (F.lit(include_lowest and i == 0) & (c == lo))) & (c <= hi)
+        else:
+            cond = (c >= lo) & ((c < hi) | (F.lit(include_lowest and i == last) & (c == hi)))
+        out = F.when(cond, F.lit(i)) if out is None else out.when(cond, F.lit(i))
+    return out

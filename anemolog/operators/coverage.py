@@ -40,9 +40,18 @@ def available_days(readings: DataFrame) -> DataFrame:
     return readings.select("station_id", file_day().alias("day")).where(F.col("day").isNotNull()).distinct()
 
 
-def missing_days(readings: DataFrame) -> DataFrame:
-    """Days without a file strictly between each station's first and last file day."""
+def missing_days(readings: DataFrame, month: str | None = None) -> DataFrame:
+    """Days without a file strictly between each station's first and last file day.
+
+    With ``month`` ('YYYY-MM'), every day of that month without a file, for
+    each station with any file.
+    """
     days = available_days(readings)
+    if month is not None:
+        first = F.to_date(F.lit(f"{month}-01"))
+        stations = days.select("station_id").distinct()
+        calendar = stations.select("station_id", F.explode(F.sequence(first, F.last_day(first))).alias("day"))
+        return calendar.join(days, ["station_id", "day"], "left_anti")
     spans = days.groupBy("station_id").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi")).where(
         F.col("_lo") < F.col("_hi")
     )

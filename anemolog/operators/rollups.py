@@ -77,6 +77,23 @@ def daily_summary(merged: DataFrame) -> DataFrame:
     )
 
 
+def daily_summary_documents(summary: DataFrame) -> DataFrame:
+    """Each station-day summary as the nested JSON record a chat answer is built from."""
+    sample = F.struct(
+        F.col("hour"), F.date_format("first_hour", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+        F.struct(F.col("temp_mean").alias("mean"), F.col("temp_min").alias("min"), F.col("temp_max").alias("max")).alias(
+            "temperature"),
+        F.struct(F.col("sonic_mean").alias("mean")).alias("sonic_temperature"),
+        F.struct(F.col("speed_2d_mean").alias("speed_2d_mean"), F.col("speed_3d_mean").alias("speed_3d_mean")).alias("wind"),
+        F.struct(F.col("hum_mean").alias("mean")).alias("humidity"),
+        F.struct(F.col("press_mean").alias("mean")).alias("pressure"),
+    )
+    columns = F.array(*[F.lit(m) for m in ROLLUP_MEASURES])
+    return summary.select(*KEYS, "date", F.to_json(F.struct(
+        F.date_format("date", "yyyy-MM-dd").alias("date"), F.col("total_records"), F.col("hours_recorded"),
+        columns.alias("data_columns"), sample.alias("sample_hour"))).alias("summary"))
+
+
 # Reference SQL over views named after the tables, used by tests to check
 # the Spark jobs on small tables.
 _CIRC_SQL = """CASE WHEN count(azimuth_deg) > 0 THEN

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anemolog.functions.numeric import rint_to
+from anemolog.functions.numeric import micros_of, rint_to
 from anemolog.functions.units import (
     c_to_f, compass_point, dew_point_linear, dew_point_magnus, flow_bearing, flow_vector, hpa, mph,
 )
@@ -73,10 +73,14 @@ def complete_cases(merged: DataFrame, features=PCA_BASE) -> DataFrame:
     return merged.dropna(subset=list(features)).select("station_id", "ts", "seq", *features)
 
 
-def display_readings(merged: DataFrame) -> DataFrame:
-    """Head/tail view: pressure, °F, humidity and 3D speed in mph, to two decimals."""
+def display_readings(merged: DataFrame, whole_seconds: bool = False) -> DataFrame:
+    """Head/tail view: pressure, °F, humidity and 3D speed in mph, to two decimals.
+
+    ``whole_seconds`` cuts times to the second, as the tail view shows them.
+    """
+    ts = F.timestamp_add("MICROSECOND", -F.pmod(micros_of("ts"), F.lit(1_000_000)), F.col("ts")) if whole_seconds else F.col("ts")
     return merged.select(
-        "station_id", "ts",
+        "station_id", ts.alias("ts"),
         rint_to(F.col("press_pa"), 2).alias("press_pa"),
         rint_to(c_to_f("temp_c"), 2).alias("temp_f"),
         rint_to(F.col("hum_rh"), 2).alias("hum_rh"),
@@ -110,8 +114,18 @@ def derived_measures(merged: DataFrame) -> DataFrame:
     )
 
 
-def environment_series(indexed: DataFrame, every: int = 10) -> DataFrame:
-    """Thinned environmental series: temperatures and dew point in °F, humidity, pressure."""
+def environment_series(indexed: DataFrame, every: int = 10, report: bool = False) -> DataFrame:
+    """Thinned environmental series: temperatures and dew point in °F, humidity, pressure.
+
+    ``report=True`` gives the printed report's variant instead: every
+    reading, the rule-of-thumb dew point, and pressure in hPa.
+    """
+    if report:
+        return indexed.select(
+            "station_id", "idx", "ts", c_to_f("temp_c").alias("temp_f"),
+            c_to_f(dew_point_linear("temp_c", "hum_rh")).alias("dew_point_f"), "hum_rh",
+            hpa("press_pa").alias("press_hpa"),
+        )
     return indexed.where(F.col("idx") % F.lit(every) == 0).select(
         "station_id", "idx", "ts",
         c_to_f("temp_c").alias("temp_f"),

@@ -17,14 +17,16 @@ def _labels(names):
     return F.array(*[F.lit(x) for x in names])
 
 
-def wind_rose(merged: DataFrame, bands: int = 6, sectors: int = 16, min_rows: int = 10) -> DataFrame:
+def wind_rose(merged: DataFrame, bands: int = 6, sectors: int = 16, min_rows: int = 10,
+              centered: bool = False) -> DataFrame:
     """Dashboard rose: share of readings per sector and horizontal-speed band.
 
     Sector 0 is [0, 22.5] and sector k is (22.5k, 22.5(k+1)]; the bands split
     [0, M] (M the station's top speed in mph) into equal right-closed widths,
     the first including 0. The share is of readings that fall in a cell. All
     cells appear, empty ones with 0. Stations with fewer than ``min_rows``
-    readings or M = 0 give no rows.
+    readings or M = 0 give no rows. ``centered=True`` centres each sector
+    on its compass point instead ([348.75, 11.25) is N).
     """
     width = 360.0 / sectors
     speed = mph("speed_2d")
@@ -36,6 +38,8 @@ def wind_rose(merged: DataFrame, bands: int = 6, sectors: int = 16, min_rows: in
         F.when((az >= 0) & (az <= width), F.lit(0))
         .when((az > width) & (az <= 360.0), F.ceil(az / F.lit(width)).cast("int") - 1)
     )
+    if centered:
+        sector = F.pmod(F.floor((F.pmod(az, F.lit(360.0)) + F.lit(width / 2)) / F.lit(width)), F.lit(sectors)).cast("int")
     def edge(j):
         return F.col("_M") * F.lit(float(j)) / F.lit(float(bands))
 

@@ -37,3 +37,13 @@ def load_stations(spark: SparkSession, tables_dir: str, active_only: bool = True
     if active_only:
         stations = stations.where(F.col("active"))
     return stations
+
+
+def union_readings(*frames: DataFrame) -> DataFrame:
+    """UNION ALL of daily tables aligned by column name; columns a table lacks become NULL."""
+    if not frames:
+        raise ValueError("no tables to union")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
