@@ -496,3 +496,28 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.streaming import ingest
 
     return ingest.ingest_stream(spark, tables_dir)
+
+
+# Further views ---------------------------------------------------------------------
+
+def daily_summary_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station-day summary as the nested JSON record that answers a chat question."""
+    return rollups.daily_summary_documents(rollups.daily_summary(merged(spark, tables_dir)))
+
+
+def inventory_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, data lines, MiB and date range of each station's landed daily files."""
+    from anemolog.sources import landed
+
+    inventory = landed.file_inventory(load_table(spark, tables_dir, "landed_files"), load_table(spark, tables_dir, "feed_lines"))
+    return landed.inventory_totals(inventory)
+
+
+def environment_report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The printed report's environment series: every reading, rule-of-thumb dew point, pressure in hPa."""
+    return selection.environment_series(indexed(spark, tables_dir), report=True)
+
+
+def missing_days_in_month(spark: SparkSession, tables_dir: str, month: str = "2024-11") -> DataFrame:
+    """Days of one month without a daily file, per station."""
+    return coverage.missing_days(load_readings(spark, tables_dir), month=month)
