@@ -102,12 +102,14 @@ def publish_results(spark: SparkSession, tables_dir: str, created_at=None) -> Da
 
 
 def _thin(points: DataFrame, keys, order: str, limit: int) -> DataFrame:
-    """Every k-th point per key (first and last kept) so a document holds at most about ``limit`` points."""
-    ranked = with_positions(points.withColumn("_chunk", F.lit(0)), keys, order=(order,), chunk="_chunk", out="_i")
-    sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return ranked.join(sizes, keys).where(
-        (F.col("_i") % F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(limit))) == 0) | (F.col("_i") == F.col("_n") - 1)
-    ).drop("_chunk", "_n")
+    """Every k-th curve point per key (the first and last kept), at most about ``limit`` points.
+
+    ``order`` is already a 0..n-1 or 1..n numbering of the points, so only
+    the small per-key counts are needed.
+    """
+    sizes = points.groupBy(*keys).agg(F.max(order).alias("_n"))
+    stride = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(limit)))
+    return points.join(sizes, keys).where((F.col(order) % stride == 0) | (F.col(order) == F.col("_n"))).drop("_n")
 
 
 def ml_documents(scored: DataFrame, predictions: DataFrame, created_at, threshold: float) -> DataFrame:
