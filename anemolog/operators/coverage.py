@@ -165,7 +165,7 @@ def filter_period(readings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over views named after the tables, used by tests to check
+# Equivalent SQL over views named after the tables, used by tests to check
 # the Spark jobs on small tables.
 FILE_DAYS_CTE = r"""
 file_days AS (

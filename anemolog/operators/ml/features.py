@@ -116,7 +116,7 @@ def standardize(merged: DataFrame) -> DataFrame:
 CLASSIFIER_INPUT = CLASSIFIER_FEATURES
 
 
-# Reference SQL over views named after the tables, used by tests to check
+# Equivalent SQL over views named after the tables, used by tests to check
 # the Spark jobs on small tables.
 _MERGED = "WITH" + MERGED_READINGS_CTE
 

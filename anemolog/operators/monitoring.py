@@ -121,7 +121,7 @@ def stalled_feeds(landed_files: DataFrame, stations: DataFrame, as_of, stall_sec
     )
 
 
-# Reference SQL over views named after the tables, used by tests to check
+# Equivalent SQL over views named after the tables, used by tests to check
 # the Spark jobs on small tables (with the jobs' default parameters).
 FRESHNESS_SQL = """
 WITH latest AS (SELECT station_id, max(ts) AS latest_ts FROM readings WHERE ts <= TIMESTAMP '2024-11-20 00:00:00' GROUP BY station_id)

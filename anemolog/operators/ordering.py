@@ -129,7 +129,7 @@ def current_conditions(merged: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over views named after the tables, used by tests to check
+# Equivalent SQL over views named after the tables, used by tests to check
 # the Spark jobs on small tables.
 _MEASURE_LIST = "u, v, w, speed_2d, speed_3d, azimuth_deg, elev_deg, press_pa, temp_c, hum_rh, sonic_temp_c, error_value"
 _INDEXED_CTE = """,

@@ -215,7 +215,7 @@ def lag_features(indexed: DataFrame, features: Sequence[str], steps: int = 10,
     return framed.where(F.col("idx") >= steps).select(*keys, "ts", "seq", "lags", F.col("speed_3d").alias("target"))
 
 
-# Reference SQL over views named after the tables, used by tests to check
+# Equivalent SQL over views named after the tables, used by tests to check
 # the Spark jobs on small tables.
 _W = "PARTITION BY station_id ORDER BY ts, seq"
 

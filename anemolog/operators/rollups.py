@@ -94,7 +94,7 @@ def daily_summary_documents(summary: DataFrame) -> DataFrame:
         columns.alias("data_columns"), sample.alias("sample_hour"))).alias("summary"))
 
 
-# Reference SQL over views named after the tables, used by tests to check
+# Equivalent SQL over views named after the tables, used by tests to check
 # the Spark jobs on small tables.
 _CIRC_SQL = """CASE WHEN count(azimuth_deg) > 0 THEN
       (((degrees(atan2(avg(sin(radians(azimuth_deg))), avg(cos(radians(azimuth_deg))))) % 360) + 360) % 360) END"""

@@ -139,7 +139,7 @@ def dominant_direction(merged: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over views named after the tables, used by tests to check
+# Equivalent SQL over views named after the tables, used by tests to check
 # the Spark jobs on small tables.
 _LABELS_16 = "['N', 'NNE', 'NE', 'ENE', 'E', 'ESE', 'SE', 'SSE', 'S', 'SSW', 'SW', 'WSW', 'W', 'WNW', 'NW', 'NNW']"
 

@@ -208,7 +208,7 @@ def write_merged(merged: DataFrame, path: str) -> None:
         *PARTITION_COLUMNS).parquet(path)
 
 
-# Reference SQL over views named after the tables, used by tests to check
+# Equivalent SQL over views named after the tables, used by tests to check
 # the Spark jobs on small tables (with the jobs' default parameters).
 _MEASURE_LIST = "u, v, w, speed_2d, speed_3d, azimuth_deg, elev_deg, press_pa, temp_c, hum_rh, sonic_temp_c, error_value"
 _NAN_FREE = ", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in MEASURES)

@@ -70,7 +70,7 @@ def rollup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL over views named after the tables: the final buckets the
+# Equivalent SQL over views named after the tables: the final buckets the
 # stream must reach, used by tests.
 ROLLUP_STREAM_SQL = "WITH" + MERGED_READINGS_CTE + """
 SELECT station_id, time_bucket(INTERVAL 30 MINUTE, ts) AS bucket_start, count(*) AS n,

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against straightforward Python versions."""
+"""Queries without equivalent SQL, checked against straightforward Python versions."""
 
 import datetime as dt
 import math

@@ -1,4 +1,4 @@
-"""Stored table: loads, deletes, exports and published results against reference SQL and invariants."""
+"""Stored table: loads, deletes, exports and published results against equivalent SQL and invariants."""
 
 import pytest
 
