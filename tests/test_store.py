@@ -79,6 +79,8 @@ def test_publish_replaces_previous_version(spark, sf001):
     stations = {r[0] for r in docs.select("station_id").collect()}
     got = current.where(current.station_id.isin(list(stations)))
     assert got.count() == 36 * len(stations)
+    ids = [r["result_id"] for r in published.select("result_id").collect()]
+    assert len(ids) == len(set(ids))
     again = results.publish(published, docs)
     content = ["station_id", "collection", "type", "data", "created_at"]
     assert sorted(map(str, again.select(*content).collect())) == sorted(map(str, published.select(*content).collect()))
