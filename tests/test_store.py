@@ -84,3 +84,18 @@ def test_publish_replaces_previous_version(spark, sf001):
     again = results.publish(published, docs)
     content = ["station_id", "collection", "type", "data", "created_at"]
     assert sorted(map(str, again.select(*content).collect())) == sorted(map(str, published.select(*content).collect()))
+
+
+def test_documents_export_as_json_lines(spark, sf001, scratch):
+    import json
+    import os
+
+    from pyspark.sql import functions as F
+
+    existing = load_table(spark, sf001, "analysis_results")
+    out = os.path.join(scratch, "docs")
+    results.export_documents(existing, out)
+    back = spark.read.json(out)
+    assert back.count() == existing.select("station_id", "type").distinct().count()
+    payloads = back.where("type = 'correlation_data'").select(F.to_json("data").alias("j")).collect()
+    assert payloads and all("3DSpeed_m_s" in json.loads(r["j"]) for r in payloads)
