@@ -1,8 +1,8 @@
 """Rolling indicators over a station's readings.
 
 Row frames (the last n readings) run in buckets of consecutive positions.
-Each bucket also receives a copy of the ``n - 1`` rows before it, so every
-frame lies inside one bucket; windows run per (station, bucket) and the
+Each bucket also receives a copy of the rows before it that its frames
+reach (``n - 1`` for a frame of n), so every frame lies inside one bucket; windows run per (station, bucket) and the
 copies are dropped. A busy station becomes many bounded tasks instead of
 one task holding its whole history.
 
