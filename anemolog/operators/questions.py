@@ -70,3 +70,24 @@ def question_context(questions: DataFrame, readings: DataFrame) -> DataFrame:
     return questions.select("question_id").join(chosen, "question_id", "left").select(
         "question_id", F.coalesce("days", F.array().cast("array<date>")).alias("days")
     ).withColumn("n_days", F.size("days").cast("int"))
+
+
+def question_summaries(context: DataFrame, questions: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each question's daily summary records for its resolved days, joined in date order.
+
+    ``context`` is ``question_context``'s output, ``summaries`` one JSON
+    record per (station_id, date). A question naming no station gets every
+    station's records for its days. A question's records are bounded by its
+    days (a month at most) times the stations.
+    """
+    days = context.select("question_id", F.explode("days").alias("_day"))
+    scoped = days.join(questions.select("question_id", F.col("station_id").alias("_scope")), "question_id")
+    records_by_day = summaries.select(F.col("station_id").alias("_sid"), F.col("date").alias("_sdate"), "summary")
+    joined = scoped.join(records_by_day, (F.col("_day") == F.col("_sdate"))
+                         & (F.col("_scope").isNull() | (F.col("_scope") == F.col("_sid"))))
+    records = joined.groupBy("question_id").agg(F.array_sort(F.collect_list(F.struct(
+        F.col("_day").alias("date"), F.col("_sid").alias("station_id"), F.col("summary")))).alias("_r"))
+    return context.select("question_id", "n_days").join(records, "question_id", "left").select(
+        "question_id", "n_days", F.coalesce(F.size("_r"), F.lit(0)).cast("int").alias("n_records"),
+        F.coalesce(F.concat_ws("\n", F.transform("_r", lambda r: r["summary"])), F.lit("")).alias("context"),
+    )

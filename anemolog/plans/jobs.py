@@ -521,3 +521,12 @@ def environment_report_series(spark: SparkSession, tables_dir: str) -> DataFrame
 def missing_days_in_month(spark: SparkSession, tables_dir: str, month: str = "2024-11") -> DataFrame:
     """Days of one month without a daily file, per station."""
     return coverage.missing_days(load_readings(spark, tables_dir), month=month)
+
+
+def question_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each chat question with the daily summary records of the days it refers to, in date order."""
+    readings = load_readings(spark, tables_dir)
+    qs = load_table(spark, tables_dir, "questions")
+    context = questions.question_context(qs, readings)
+    summaries = rollups.daily_summary_documents(rollups.daily_summary(merging.merge_readings(readings)))
+    return questions.question_summaries(context, qs, summaries)

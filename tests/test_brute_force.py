@@ -216,3 +216,15 @@ def test_gust_on_a_worked_case(spark):
     df = spark.createDataFrame(rows, "station_id string, ts timestamp_ntz, seq long, speed_2d double")
     got = [r["gust_mph"] for r in rolling.rolling_gust(df).orderBy("ts").collect()]
     assert got == pytest.approx([9.0, 9.0, 2.0])
+
+
+def test_question_summaries_follow_resolved_days(spark, sf001):
+    out = {r["question_id"]: r for r in jobs.question_summaries(spark, sf001).collect()}
+    ctx = {r["question_id"]: r for r in jobs.question_context(spark, sf001).collect()}
+    assert out.keys() == ctx.keys()
+    for qid, row in out.items():
+        if ctx[qid]["n_days"] == 0:
+            assert row["n_records"] == 0 and row["context"] == ""
+        lines = [line for line in row["context"].split("\n") if line]
+        dates = [line[9:19] for line in lines]
+        assert dates == sorted(dates) and len(lines) == row["n_records"]
