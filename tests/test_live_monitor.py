@@ -30,3 +30,17 @@ def test_live_monitor_alerts_and_cools_down(spark, scratch):
     for station in {r["station_id"] for r in got}:
         times = sorted(r["check_time"] for r in got if r["station_id"] == station)
         assert all((b - a).total_seconds() >= 4 for a, b in zip(times, times[1:]))
+
+
+def test_registry_heartbeat_names_active_stations(spark, scratch):
+    stations = spark.createDataFrame([("a", True), ("b", False), ("c", True)], "station_id string, active boolean")
+    beats = alerts.registry_heartbeat(stations, rate_rows_per_s=5)
+    assert beats.isStreaming and beats.columns == ["station_id", "ts"]
+    query = (beats.writeStream.format("memory").queryName("beats").option(
+        "checkpointLocation", os.path.join(scratch, "ck-beats")).trigger(processingTime="500 milliseconds").start())
+    try:
+        time.sleep(8)
+    finally:
+        query.stop()
+    names = {r["station_id"] for r in spark.sql("SELECT station_id FROM beats").collect()}
+    assert names == {"a", "c"}
