@@ -116,7 +116,9 @@ def group_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keyed = _with_key(docs.select(id_col, text_col), id_col, text_col)
     names = name_texts(keyed, "block_key", "block_text", block_chars, sort_key)
     groups = names.groupBy("depth", "name").agg(F.min("block_key.id").alias("keep_id"), F.count("*").alias("group_size"))
-    return names.join(groups, ["depth", "name"]).select(
+    # Joining on one struct deals both sides out anew, so that Spark can split a group with very many copies.
+    whole = F.struct("depth", "name").alias("whole_name")
+    return names.select("block_key", whole).join(groups.select("keep_id", "group_size", whole), "whole_name").select(
         F.col("block_key.id").alias(id_col), "keep_id", "group_size",
         F.col("block_key.id").eqNullSafe(F.col("keep_id")).alias("kept"), "block_key.text_sha256")
 

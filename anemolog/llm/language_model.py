@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,16 +150,26 @@ def _gradient(texts: DataFrame, model: Model) -> np.ndarray:
 
     names = [f"c{k}" for k in range(2 * CLASSES)]
     sums = texts.mapInArrow(run, "part bigint, " + ", ".join(f"{n} float" for n in names)).groupBy("part").agg(
-        *[F.sum(n).alias(n) for n in names]).toPandas().to_numpy(float)
+        *[F.sum(n).alias(n) for n in names]).toArrow().to_pandas().to_numpy(float)
     out = np.zeros((size, 2 * CLASSES))
     if len(sums):
         out[sums[:, 0].astype(int)] = sums[:, 1:]
     return out
 
 
+def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """Up to ``most`` words in falling order of count, cut between two steps of a logarithmic scale."""
+    step = F.floor(16 * F.log2("seen"))
+    steps = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    fits = np.cumsum([r["count"] for r in steps]) <= most
+    least = min([r["step"] for r, fit in zip(steps, fits) if fit], default=None)
+    top = counts.where(F.lit(False) if least is None else step >= least).toArrow().to_pandas()
+    return top.sort_values(["seen", "code"], ascending=[False, True])
+
+
 def fit(texts: DataFrame, counts: DataFrame, total: int, distinct: int, part: str = "part", rounds: int = ROUNDS) -> Model:
     """Train on ``texts`` (text, part); round k takes the rows whose part is k."""
-    top = counts.orderBy(F.desc("seen"), "code").limit(TABLE_WORDS).toPandas()
+    top = most_frequent(counts, TABLE_WORDS)
     model = make_table(top["code"].to_numpy(np.int64).view(np.uint64), top["seen"].to_numpy(np.int64), total, distinct)
     for k in range(rounds):
         both = _gradient(texts.where(F.col(part) == k).select("text"), model)

@@ -196,7 +196,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     marked = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.min(label_col).alias("label"))
     known = sample_ids(marked, id_col, most_labelled).join(marked, id_col)
     measures = ["n_words", *SHARES]
-    sample = rows.join(F.broadcast(known), id_col).select("label", *measures).toPandas()
+    sample = rows.join(F.broadcast(known), id_col).select("label", *measures).toArrow().to_pandas()
     rules = learn_rules({m: sample[m].to_numpy(float) for m in measures}, sample["label"].to_numpy() == 0)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))

@@ -110,7 +110,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
     apart = F.abs(F.col("toxic") / toxic - F.col("clean") / clean) / F.sqrt(share * (1 - share) + 1e-4)
     best = (_document_counts(rows).where(F.col("toxic") + F.col("clean") >= least_texts)
-            .orderBy(apart.desc(), "code").limit(most_ngrams).toPandas())
+            .orderBy(apart.desc(), "code").limit(most_ngrams).toArrow().to_pandas())
     ratio = np.log((best["toxic"].to_numpy() + 1) / (toxic + 2)) - np.log((best["clean"].to_numpy() + 1) / (clean + 2))
     found = NgramWeights(best["code"].to_numpy(np.int64).view(np.uint64), ratio, 0.0)
 
@@ -119,7 +119,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             places = [found.present(t or b"").tolist() for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(places, pa.list_(pa.int64())), batch.column(1)], ["places", "label"])
 
-    sample = rows.mapInArrow(describe, "places array<bigint>, label int").toPandas()
+    sample = rows.mapInArrow(describe, "places array<bigint>, label int").toArrow().to_pandas()
     x = np.zeros((len(sample), len(found.codes) + 1), np.float32)
     for row, places in enumerate(sample["places"]):
         x[row, np.asarray(places, np.int64)] = 1

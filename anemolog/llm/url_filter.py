@@ -79,7 +79,7 @@ def build_filter(keys: DataFrame, most_blocks: int = MOST_BLOCKS) -> np.ndarray:
 
     names = [f"word{k}" for k in range(8)]
     marked = keys.select("code").mapInArrow(mark, ", ".join(f"{n} bigint" for n in ["place", *names]))
-    rows = marked.groupBy("place").agg(*[F.bit_or(n).alias(n) for n in names]).toPandas().to_numpy(np.int64).reshape(-1, 9)
+    rows = marked.groupBy("place").agg(*[F.bit_or(n).alias(n) for n in names]).toArrow().to_pandas().to_numpy(np.int64).reshape(-1, 9)
     bits = np.zeros((blocks, 8), np.uint64)
     bits[rows[:, 0]] = np.ascontiguousarray(rows[:, 1:]).view(np.uint64)
     return bits
