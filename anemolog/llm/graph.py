@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller, and replaces both ends of the edges by what they point to. The graph
     shrinks until no edge is left; the pointers of all rounds then lead to the result.
     """
-    edges = edges.where("a <> b")
+    edges = materialise(edges.where("a <> b"))
     rounds = []
     while True:
         both = edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
