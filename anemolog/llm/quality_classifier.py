@@ -56,7 +56,7 @@ def describe(text: bytes) -> np.ndarray:
     return out
 
 
-def _fit(x: np.ndarray, risk_gradient, steps: int, rate: float = 0.05, decay: float = 0.01) -> np.ndarray:
+def _fit(x: np.ndarray, risk_gradient, steps: int, rate: float = 0.05, decay: float = 0.03) -> np.ndarray:
     """Minimise a risk over linear scores with Adam; ``risk_gradient`` maps scores to their gradient."""
     w, m, v = (np.zeros(x.shape[1]) for _ in range(3))
     for step in range(1, steps + 1):
@@ -70,7 +70,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
-def estimate_prior(positive: np.ndarray, mixture: np.ndarray, least_share: float = 0.4) -> float:
+def estimate_prior(positive: np.ndarray, mixture: np.ndarray, least_share: float = 0.6) -> float:
     """Share of positives in a mixture, from the scores of known positives and of the mixture.
 
     Above any score the mixture holds at least its share of positives, so the
@@ -90,7 +90,11 @@ class PositiveUnlabelledModel:
         x = self._scaled(np.concatenate([positive, mixture]))
         known = np.arange(len(x)) < len(positive)
         share = np.where(known, 1 / len(positive), 1 / len(mixture))
-        apart = x @ _fit(x, lambda z: share * (_sigmoid(z) - known), steps // 2)
+        # Rows are scored by a model fitted on the other half, for known positives look too good to their own.
+        apart = np.zeros(len(x))
+        half = np.arange(len(x)) % 2 == 0
+        for part in (half, ~half):
+            apart[~part] = x[~part] @ _fit(x[part], lambda z, part=part: 2 * share[part] * (_sigmoid(z) - known[part]), steps // 2)
         self.prior = estimate_prior(apart[known], apart[~known])
 
         def gradient(z: np.ndarray) -> np.ndarray:
@@ -121,7 +125,7 @@ def _described(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _vectors(rows: list) -> np.ndarray:
-    return np.frombuffer(b"".join(r[0] for r in rows), np.float32).reshape(len(rows), -1).astype(float)
+    return np.frombuffer(b"".join(r[0] for r in rows), np.float32).reshape(len(rows), KINDS * KINDS + 3).astype(float)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -154,8 +158,11 @@ def score_quality(docs: DataFrame, model: PositiveUnlabelledModel | None, id_col
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows the classifier rejects; columns stay as they are."""
-    verdicts = score_quality(docs, fit_quality(docs, labels, id_col, text_col), id_col, text_col)
+    """``docs`` without the rows the classifier rejects; without examples to learn from it rejects none."""
+    model = fit_quality(docs, labels, id_col, text_col)
+    if model is None:
+        return docs
+    verdicts = score_quality(docs, model, id_col, text_col)
     rejected = verdicts.where("predicted = 0").select(F.col(id_col).alias("rejected_id")).distinct()
     return docs.join(rejected, docs[id_col].eqNullSafe(F.col("rejected_id")), "left_anti")
 

@@ -48,6 +48,7 @@ def _lookup_keys(host: Column, path: Column) -> Column:
     parts = F.split(_folder(path), "/")
     folders = F.transform(F.sequence(F.lit(1), F.size(parts)),
                           lambda k: F.concat(F.array_join(F.slice(parts, F.lit(1), k), "/"), F.when(k == F.size(parts), "").otherwise("/")))
+    folders = F.array_union(F.array(F.lit("")), folders)
     return F.array_distinct(F.flatten(F.transform(domains, lambda d: F.transform(folders, lambda f: F.concat(d, f)))))
 
 
