@@ -122,22 +122,36 @@ def _fill(group: list[Piece], room: int, excess: list[Piece]) -> list[Piece]:
     return group
 
 
-class _Encoder(dict):
-    """Token ids of words as they are first met; white space only separates words in this vocabulary."""
+class _Encoder:
+    """Token ids of many texts, each word tokenised once; white space only separates words in this vocabulary."""
 
-    def __init__(self, vocabulary: bytes, most_words: int = 400_000):
+    def __init__(self, vocabulary: bytes, most_words: int = 1_500_000):
         self.tokenizer, self.most_words = Tokenizer.from_buffer(vocabulary), most_words
-
-    def encode(self, text: bytes, end_id: int) -> np.ndarray:
-        words = text.split()
-        new = [w for w in set(words) if w not in self]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[bytes, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
+        if len(self.places) > self.most_words:
+            self._forget()
+        # The vocabulary is lower case; only its special tokens, which hold "<|", tell capitals apart.
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        new = list(set(chain.from_iterable(split)).difference(self.places))
         if new:
-            if len(self) > self.most_words:
-                self.clear()
-                new = list(set(words))
-            for word, code in zip(new, self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-                self[word] = code.ids
-        return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, words)), (end_id,)), np.uint32)
+            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+            ids = [np.array(c.ids, np.uint32) for c in coded]
+            self.places.update(zip(new, count(len(self.places))))
+            self.ids = np.concatenate([self.ids, *ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(i) for i in ids])])
+        return [self._join(words, end_id) for words in split]
+
+    def _join(self, words: list[bytes], end_id: int) -> np.ndarray:
+        place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        starts, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
+        shift = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        return np.append(self.ids[np.arange(len(shift)) + shift], np.uint32(end_id))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,
@@ -153,24 +167,34 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     """
     with open(vocabulary, "rb") as file:
         content = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast(content)
+    # A Python worker keeps a broadcast value between tasks, and with it the words it has tokenised.
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": content})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(shared.value)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["vocabulary"])
+        encoder = shared.value["encoder"]
         first = TaskContext.get().partitionId() << 40
         ids, tokens, size = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-                ids.append(doc_id)
-                tokens.append(encoder.encode(text or b"", end_id))
-                size += len(tokens[-1])
-                if size >= group_tokens:
-                    out, used = rows(ids, tokens, first)
-                    yield out
-                    ids, tokens, size, first = [], [], 0, first + used
+        for doc_id, encoded in encode(batches, encoder):
+            ids.append(doc_id)
+            tokens.append(encoded)
+            size += len(encoded)
+            if size >= group_tokens:
+                out, used = rows(ids, tokens, first)
+                yield out
+                ids, tokens, size, first = [], [], 0, first + used
         if ids:
             yield rows(ids, tokens, first)[0]
 
+    def encode(batches: Iterator[pa.RecordBatch], encoder: _Encoder) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                texts = [t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()]
+                yield from zip(part.column(0).to_pylist(), encoder.encode(texts, end_id))
+
     def rows(ids: list, tokens: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
         sequences = pack([len(t) for t in tokens], capacity)
         out = []
