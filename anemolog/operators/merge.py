@@ -7,6 +7,8 @@ the merged table: the row with the lowest ``seq`` of each pair.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,17 @@ from anemolog.schema import MEASURES
 MERGED_COLUMNS = ["station_id", "seq", "ts", "date"] + MEASURES
 
 
-def merge_readings(readings: DataFrame, keys: tuple[str, ...] = ("station_id",)) -> DataFrame:
+def merge_readings(readings: DataFrame, keys: tuple[str, ...] = ("station_id",),
+                   measures: Sequence[str] = MEASURES) -> DataFrame:
     """Keep the lowest-``seq`` row of each (keys, ts); NaN becomes NULL.
 
     Written as a grouped ``min`` of a struct led by ``seq`` over rows
     clustered by station and day.
     Rows sharing the lowest seq are copies of one line; when one copy lost
-    a value to a dropout, the most complete copy is kept.
+    a value to a dropout, the copy with most of ``measures`` is kept. Only those
+    measures are read and returned.
     """
-    payload = copy_order([nan_to_null(m).alias(m) for m in MEASURES])
+    payload = copy_order([nan_to_null(m).alias(m) for m in measures])
     # Shuffling on (keys, date) clusters every (keys, ts) group as well, and
     # is the layout the day-level numbering and rollups need next, so the
     # rows cross the network once. A station-day is bounded by the logging
@@ -36,7 +40,7 @@ def merge_readings(readings: DataFrame, keys: tuple[str, ...] = ("station_id",))
         F.col("_row.seq").alias("seq"),
         "ts",
         "date",
-        *[F.col(f"_row.{m}").alias(m) for m in MEASURES],
+        *[F.col(f"_row.{m}").alias(m) for m in measures],
     )
 
 

@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anemolog.operators import coverage, monitoring, ordering, questions, rolling, rollups, selection, stats, wind
 from anemolog.operators import merge as merging
-from anemolog.schema import PCA_FEATURES
+from anemolog.schema import MEASURES, PCA_FEATURES
 from anemolog.sources.tables import load_readings, load_stations, load_table
 
 
-def merged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per station and timestamp, the lowest seq; NaN as NULL."""
-    return merging.merge_readings(load_readings(spark, tables_dir))
+def merged(spark: SparkSession, tables_dir: str, measures: list[str] = MEASURES) -> DataFrame:
+    """One row per station and timestamp, the lowest seq, with the measures a job needs; NaN as NULL."""
+    return merging.merge_readings(load_readings(spark, tables_dir), measures=measures)
 
 
-def indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def indexed(spark: SparkSession, tables_dir: str, measures: list[str] = MEASURES) -> DataFrame:
     """Merged readings with their 0-based position per station."""
-    return ordering.index_by_time(merged(spark, tables_dir))
+    return ordering.index_by_time(merged(spark, tables_dir, measures))
 
 
 # Coverage and quality -------------------------------------------------------
@@ -118,7 +118,7 @@ def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Ordering and thinning ------------------------------------------------------
 
 def index_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return indexed(spark, tables_dir).select("station_id", "ts", "seq", "idx")
+    return indexed(spark, tables_dir, []).select("station_id", "ts", "seq", "idx")
 
 
 def every_nth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def wind_arrows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Rolling indicators ---------------------------------------------------------
 
 def rolling_gust(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling.rolling_gust(merged(spark, tables_dir)).select("station_id", "ts", "seq", "gust_mph")
+    return rolling.rolling_gust(merged(spark, tables_dir, ["speed_2d"])).select("station_id", "ts", "seq", "gust_mph")
 
 
 def gustiness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,15 +156,15 @@ def gustiness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def direction_variability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling.direction_variability(indexed(spark, tables_dir)).select("station_id", "ts", "seq", "dir_std")
+    return rolling.direction_variability(indexed(spark, tables_dir, ["azimuth_deg"])).select("station_id", "ts", "seq", "dir_std")
 
 
 def pressure_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling.pressure_change(indexed(spark, tables_dir)).select("station_id", "ts", "seq", "press_change")
+    return rolling.pressure_change(indexed(spark, tables_dir, ["press_pa"])).select("station_id", "ts", "seq", "press_change")
 
 
 def sustained_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling.sustained_wind(indexed(spark, tables_dir))
+    return rolling.sustained_wind(indexed(spark, tables_dir, ["speed_3d"]))
 
 
 def thermal_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def wind_shear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gust_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling.gust_factor(indexed(spark, tables_dir))
+    return rolling.gust_factor(indexed(spark, tables_dir, ["speed_3d"]))
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def describe_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quadrant_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.quadrant_stats(merged(spark, tables_dir))
+    return stats.quadrant_stats(merged(spark, tables_dir, ["speed_3d", "azimuth_deg"]))
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def wind_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ks_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.ks_normal(merged(spark, tables_dir))
+    return stats.ks_normal(merged(spark, tables_dir, ["speed_3d"]))
 
 
 def speed_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,19 +219,19 @@ def wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wind_rose_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wind.wind_rose_fixed(merged(spark, tables_dir))
+    return wind.wind_rose_fixed(merged(spark, tables_dir, ["speed_3d", "azimuth_deg"]))
 
 
 def mean_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wind.mean_direction(merged(spark, tables_dir))
+    return wind.mean_direction(merged(spark, tables_dir, ["azimuth_deg"]))
 
 
 def direction_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wind.direction_surface(ordering.evenly_spaced(indexed(spark, tables_dir)))
+    return wind.direction_surface(ordering.evenly_spaced(indexed(spark, tables_dir, ["speed_3d", "azimuth_deg", "speed_2d"])))
 
 
 def dominant_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wind.dominant_direction(merged(spark, tables_dir), load_stations(spark, tables_dir))
+    return wind.dominant_direction(merged(spark, tables_dir, ["azimuth_deg"]), load_stations(spark, tables_dir))
 
 
 def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,7 +290,7 @@ def _scratch_table(spark: SparkSession, tables_dir: str) -> str:
     from anemolog.sources import store
 
     name = f"readings_{uuid.uuid4().hex[:12]}"
-    store.create_readings_table(spark, name, store.scratch_path(spark, name), load_table(spark, tables_dir, "readings"))
+    store.create_readings_table(spark, name, load_table(spark, tables_dir, "readings"))
     return name
 
 

@@ -56,10 +56,21 @@ def as_table_rows(readings: DataFrame) -> DataFrame:
     return clean_measures(readings).withColumn("date", F.to_date("ts")).select(*TABLE_COLUMNS)
 
 
-def create_readings_table(spark: SparkSession, name: str, path: str, readings: DataFrame) -> None:
-    """Create the partitioned readings table ``name`` at ``path`` from ``readings``."""
+def create_readings_table(spark: SparkSession, name: str, readings: DataFrame) -> None:
+    """Create the partitioned readings table ``name`` in the warehouse from ``readings``.
+
+    Spark manages its files, so dropping a partition also removes the rows from storage.
+    """
     rows = as_table_rows(readings).repartition(*PARTITION_COLUMNS).sortWithinPartitions("ts", "seq")
-    rows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).option("path", path).format("parquet").saveAsTable(name)
+    rows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).format("parquet").saveAsTable(name)
+
+
+def drop_station_days(spark: SparkSession, table: str, station_days: DataFrame, at_once: int = 500) -> None:
+    """Drop the partitions (date, station_id) of ``table`` that ``station_days`` lists, many with each statement."""
+    parts = [f"PARTITION (date='{r['date']}', station_id='" + r["station_id"].replace("\\", "\\\\").replace("'", "\\'") + "')"
+             for r in station_days.select("date", "station_id").distinct().collect()]
+    for start in range(0, len(parts), at_once):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(parts[start:start + at_once]))
 
 
 def new_rows(landed_files: DataFrame, feed_lines: DataFrame, loaded_at=None) -> DataFrame:
@@ -113,12 +124,19 @@ def load_days(spark: SparkSession, table: str, landed_files: DataFrame, feed_lin
     touched = incoming.select("station_id", F.col("file_date").alias("date")).unionByName(
         incoming.select("station_id", F.to_date("ts").alias("date"))
     ).distinct()
-    affected = stored.join(touched, ["station_id", "date"], "left_semi").drop("date")
+    affected = stored.join(touched, ["station_id", "date"], "left_semi")
+    affected_days = affected.select("station_id", "date").distinct()
+    affected = affected.drop("date")
     content = as_table_rows(apply_load(affected, incoming))
     staging = scratch_path(spark, "load-staging")
     content.repartition(*PARTITION_COLUMNS).sortWithinPartitions("ts", "seq").write.parquet(staging)
+    staged = spark.read.schema(spark.table(table).schema).parquet(staging)
+    # An overwrite leaves partitions alone that get no rows; those that lost all of theirs are dropped.
+    emptied = affected_days.join(staged.select("station_id", "date").distinct(), ["station_id", "date"], "left_anti").collect()
     with dynamic_overwrite(spark):
-        spark.read.parquet(staging).select(*TABLE_COLUMNS).write.mode("overwrite").insertInto(table)
+        staged.select(*TABLE_COLUMNS).write.mode("overwrite").insertInto(table)
+    if emptied:
+        drop_station_days(spark, table, spark.createDataFrame(emptied, affected_days.schema))
     if quarantine_path is not None:
         rejected = landed.rejected_lines(landed_files, feed_lines)
         with dynamic_overwrite(spark):
@@ -138,12 +156,7 @@ def delete_days(spark: SparkSession, table: str, start, end) -> DataFrame:
     rows = spark.table(table)
     in_range = rows.where(F.col("date").between(F.lit(a), F.lit(b)))
     deleted = in_range.count()
-    # Partition keys are table metadata: stations x days of the range.
-    parts = in_range.select("date", "station_id").distinct().collect()
-    for part in parts:
-        spark.sql(
-            f"ALTER TABLE {table} DROP IF EXISTS PARTITION (date='{part['date']}', station_id='{part['station_id']}')"
-        )
+    drop_station_days(spark, table, in_range)
     spark.catalog.refreshTable(table)
     remaining = spark.table(table).count()
     schema = T.StructType([

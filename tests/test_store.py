@@ -1,6 +1,9 @@
 """Stored table: loads, deletes, exports and published results against equivalent SQL and invariants."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from anemolog.plans import jobs
 from anemolog.schema import READINGS_COLUMNS
@@ -99,3 +102,30 @@ def test_documents_export_as_json_lines(spark, sf001, scratch):
     assert back.count() == existing.select("station_id", "type").distinct().count()
     payloads = back.where("type = 'correlation_data'").select(F.to_json("data").alias("j")).collect()
     assert payloads and all("3DSpeed_m_s" in json.loads(r["j"]) for r in payloads)
+
+
+def _rows_in_folder(spark, table):
+    """Rows that the files of a table hold, whatever its catalog entry says."""
+    place = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
+    return spark.read.parquet(place).count()
+
+
+def test_deleted_days_leave_storage(spark, sf001):
+    table = jobs._scratch_table(spark, sf001)
+    remaining = store.delete_days(spark, table, "2024-10-01", "2024-10-07").first()["remaining_rows"]
+    assert _rows_in_folder(spark, table) == remaining == spark.table(table).count()
+
+
+def test_a_day_whose_new_lines_all_fall_on_the_next_day_is_emptied(spark, sf001):
+    readings = load_table(spark, sf001, "readings")
+    day = readings.selectExpr("station_id", "CAST(ts AS DATE) AS day").groupBy("station_id", "day").count().orderBy("day", "station_id").first()
+    table = jobs._scratch_table(spark, sf001)
+    # A made-up file of that day with one good line, logged just after midnight.
+    name = f"{day['day']:%Y_%m_%d}_weather_station_data.csv"
+    files = load_table(spark, sf001, "landed_files").limit(1).selectExpr(
+        "CAST(-1 AS BIGINT) AS file_id", f"'/landing/{day['station_id']}/{name}' AS path", f"'{day['station_id']}' AS station_id", "size_bytes", "modified_at")
+    line = f"{day['day'] + timedelta(days=1)} 00:00:01,1,1,1,1,1,1,1,1,1,1,1,0"
+    store.load_days(spark, table, files, spark.createDataFrame([(-1, 2, line)], "file_id bigint, line_no bigint, text string"))
+    left = spark.table(table).where((F.col("station_id") == day["station_id"]) & (F.col("date") == F.lit(day["day"])))
+    assert left.count() == 0
+    assert _rows_in_folder(spark, table) == readings.count() - day["count"] + 1
