@@ -2,9 +2,8 @@
 
 Each run computes its tables with the operators, publishes the documents
 a dashboard reads (one current document per station and type) and returns
-a per-station summary. Documents stay small: curves and prediction lists
-are thinned to chart size, while the full tables remain available from
-their own jobs.
+a per-station summary. Documents hold every curve point and every predicted
+reading, so their size grows with a station's test rows.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from anemolog.operators import rolling, stats
 from anemolog.operators.ml import metrics, models, pca
-from anemolog.operators.ordering import downsample_to, index_by_time, with_positions
+from anemolog.operators.ordering import index_by_time, with_positions
 from anemolog.plans import jobs
 from anemolog.schema import PCA_FEATURES
 from anemolog.sources import results
@@ -24,10 +23,6 @@ from anemolog.sources.store import scratch_path
 from anemolog.sources.tables import load_table
 
 KEYS = ["station_id"]
-# Largest number of points of a curve inside a published document.
-CURVE_POINTS = 2000
-# Rows per model in a published prediction document (every k-th row).
-PREDICTION_POINTS = 5000
 
 
 def pca_documents(comps: DataFrame, created_at) -> DataFrame:
@@ -101,23 +96,12 @@ def publish_results(spark: SparkSession, tables_dir: str, created_at=None) -> Da
     return _write_results(spark, results.publish(load_table(spark, tables_dir, "analysis_results"), docs))
 
 
-def _thin(points: DataFrame, keys, order: str, limit: int) -> DataFrame:
-    """Every k-th curve point per key (the first and last kept), at most about ``limit`` points.
-
-    ``order`` is already a 0..n-1 or 1..n numbering of the points, so only
-    the small per-key counts are needed.
-    """
-    sizes = points.groupBy(*keys).agg(F.max(order).alias("_n"))
-    stride = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(limit)))
-    return points.join(sizes, keys).where((F.col(order) % stride == 0) | (F.col(order) == F.col("_n"))).drop("_n")
-
-
 def ml_documents(scored: DataFrame, predictions: DataFrame, created_at, threshold: float) -> DataFrame:
     """Curve and prediction documents per station from scored test rows and all-row predictions."""
     s = scored.withColumnRenamed("probability", "score")
     keys = [*KEYS, "model"]
-    roc = _thin(metrics.roc_curve(s, keys), keys, "point", CURVE_POINTS)
-    pr = _thin(metrics.pr_curve(s, keys), keys, "point", CURVE_POINTS)
+    roc = metrics.roc_curve(s, keys)
+    pr = metrics.pr_curve(s, keys)
     roc_doc = roc.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("point", "fpr", "tpr"))).alias("_p"),
                                      F.first("auc").alias("auc")).select(
         *keys, F.struct(F.transform("_p", lambda x: x["fpr"]).alias("fpr"), F.transform("_p", lambda x: x["tpr"]).alias(
@@ -132,8 +116,7 @@ def ml_documents(scored: DataFrame, predictions: DataFrame, created_at, threshol
     )))).alias("_m"))
     plot_docs = curves.select(*KEYS, F.lit("ml_results").alias("collection"), F.lit("ml_plot_data").alias("type"),
                               F.to_json("_m").alias("data"))
-    thinned = downsample_to(predictions, PREDICTION_POINTS, [*KEYS, "model"])
-    pred = thinned.groupBy(*KEYS, "model").agg(
+    pred = predictions.groupBy(*KEYS, "model").agg(
         F.array_sort(F.collect_list(F.struct("idx", "speed_3d", F.col("ts").cast("string").alias("t")))).alias("_p"))
     pred_docs = pred.groupBy(*KEYS).agg(F.map_from_entries(F.collect_list(F.struct(
         F.concat("model", F.lit("_predictions")),
