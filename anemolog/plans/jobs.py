@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anemolog.operators import coverage, monitoring, ordering, questions, rolling, rollups, selection, stats, wind
 from anemolog.operators import merge as merging
+from anemolog.operators import wind_classes
 from anemolog.schema import MEASURES, PCA_FEATURES
 from anemolog.sources.tables import load_readings, load_stations, load_table
 
@@ -530,3 +531,8 @@ def question_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     context = questions.question_context(qs, readings)
     summaries = rollups.daily_summary_documents(rollups.daily_summary(merging.merge_readings(readings)))
     return questions.question_summaries(context, qs, summaries)
+
+
+def wind_class_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each station-day's readings in every named wind class."""
+    return wind_classes.wind_class_days(merged(spark, tables_dir, ["speed_3d"]))
