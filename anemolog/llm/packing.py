@@ -21,6 +21,7 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
@@ -31,6 +32,8 @@ from anemolog.sources.tables import load_table
 CAPACITY = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
+# Punctuation that the vocabulary keeps apart from the letters before it.
+MARKS = b",.;:!?#$%&*()"
 
 Piece = tuple[int, int, int]  # document, start, length
 
@@ -123,35 +126,60 @@ def _fill(group: list[Piece], room: int, excess: list[Piece]) -> list[Piece]:
 
 
 class _Encoder:
-    """Token ids of many texts, each word tokenised once; white space only separates words in this vocabulary."""
+    """Token ids of many texts, each distinct word tokenised once.
+
+    The vocabulary must let white space only separate words, ignore the case of A-Z
+    outside its special tokens (which hold "<|"), and never join letters with the
+    marks after them.
+    """
 
     def __init__(self, vocabulary: bytes, most_words: int = 1_500_000):
         self.tokenizer, self.most_words = Tokenizer.from_buffer(vocabulary), most_words
+        self.model = self.tokenizer.model
         self._forget()
 
     def _forget(self) -> None:
         self.places: dict[bytes, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.marks: dict[bytes, list[int]] = {b"": []}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int32)
 
-    def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+        """The ids of each text, ``end_id`` last."""
         if len(self.places) > self.most_words:
             self._forget()
-        # The vocabulary is lower case; only its special tokens, which hold "<|", tell capitals apart.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.places))
-        if new:
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            ids = [np.array(c.ids, np.uint32) for c in coded]
-            self.places.update(zip(new, count(len(self.places))))
-            self.ids = np.concatenate([self.ids, *ids])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(i) for i in ids])])
-        return [self._join(words, end_id) for words in split]
-
-    def _join(self, words: list[bytes], end_id: int) -> np.ndarray:
-        place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        starts, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
-        shift = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        return np.append(self.ids[np.arange(len(shift)) + shift], np.uint32(end_id))
+        texts = texts.cast(pa.string()).fill_null("")
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_pylist()
+        self._learn([w for w in distinct if w not in self.places])
+        place = np.fromiter(map(self.places.__getitem__, distinct), np.int32, len(distinct))[words.indices.to_numpy()]
+        coded = pa.ListArray.from_arrays(pa.array(self.ends), pa.array(self.ids)).take(pa.array(place))
+        ids, ends = coded.flatten().to_numpy(), coded.offsets.to_numpy()
+        bounds = ends[np.append(0, np.cumsum(split.value_lengths().to_numpy()))]
+        return [np.append(ids[a:b], np.uint32(end_id)) for a, b in zip(bounds[:-1], bounds[1:])]
+
+    def _learn(self, words: list[bytes]) -> None:
+        if not words:
+            return
+        coded = [self._simple(w) for w in words]
+        hard = [k for k, ids in enumerate(coded) if ids is None]
+        texts = [words[k].decode("utf-8", "replace") for k in hard]
+        for k, word in zip(hard, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            coded[k] = word.ids
+        self.places.update(zip(words, count(len(self.places))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(c) for c in coded], dtype=np.int32)])
+
+    def _simple(self, word: bytes) -> list[int] | None:
+        """Ids of a-z letters and the marks after them, straight from the model; None for other words."""
+        letters = word.rstrip(MARKS)
+        if not (letters.isalpha() and letters.islower()):  # for bytes, both mean ASCII
+            return None
+        marks = word[len(letters):]
+        if marks not in self.marks:
+            self.marks[marks] = self.tokenizer.encode(marks.decode(), add_special_tokens=False).ids
+        return [t.id for t in self.model.tokenize(letters.decode())] + self.marks[marks]
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,
@@ -190,10 +218,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
 
     def encode(batches: Iterator[pa.RecordBatch], encoder: _Encoder) -> Iterator[tuple]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                texts = [t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()]
-                yield from zip(part.column(0).to_pylist(), encoder.encode(texts, end_id))
+            for start in range(0, len(batch), 2000):
+                part = batch.slice(start, 2000)
+                yield from zip(part.column(0).to_pylist(), encoder.encode(part.column(1), end_id))
 
     def rows(ids: list, tokens: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
         sequences = pack([len(t) for t in tokens], capacity)

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -133,3 +134,14 @@ def test_filter_never_misses_a_key():
     np.bitwise_or.at(bits, place, words)
     assert url_filter.may_hold(bits, keys).all()
     assert url_filter.may_hold(bits, keys + 1).mean() < 0.02
+
+
+def test_words_coded_apart_equal_whole_texts_coded_at_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    with open(path, "rb") as file:
+        encoder = packing._Encoder(file.read())
+    # Made-up texts for the test: marks, digits, contractions, odd white space and letters beyond ASCII.
+    texts = ["", None, "A<|endoftext|>B Hello", "it's fine... ok!!! a,b c1d2 x#$", "İstanbul É x y", "\x1c\x85 a\x0bb\x0cc",
+             "don't. 's. s' (a) a( )", "fine, fine. FINE!"]
+    for ids, text in zip(encoder.encode(pa.array(texts), 2), texts, strict=True):
+        assert ids.tolist() == [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
