@@ -39,7 +39,7 @@ def classifier_rows(merged: DataFrame) -> DataFrame:
     return with_calendar(merged.dropna(subset=["press_pa", "elev_deg", "temp_c", "hum_rh"]))
 
 
-def high_wind_label(threshold: float = 5.0) -> Column:
+def high_wind_label(threshold: float | Column = 5.0) -> Column:
     """1.0 when 3D speed reaches the threshold, else 0.0 (also when it is missing)."""
     return F.when(F.col("speed_3d") >= F.lit(threshold), F.lit(1.0)).otherwise(F.lit(0.0))
 
@@ -77,9 +77,9 @@ def chronological_split(indexed: DataFrame, train_fraction: float = 0.8) -> Data
     return indexed.join(sizes, KEYS).withColumn("is_test", F.col("idx") >= F.col("_n_train")).drop("_n_train")
 
 
-def stratified_folds(labelled: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
-    """Fold 0..k-1 per row, dealt round-robin in hash order within each (station, label)."""
-    ranked = hash_ranked(labelled, [*KEYS, "label"], seed)
+def stratified_folds(labelled: DataFrame, k: int = 5, seed: int = SEED, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Fold 0..k-1 per row, dealt round-robin in hash order within each of ``keys`` and label."""
+    ranked = hash_ranked(labelled, [*keys, "label"], seed)
     return ranked.withColumn("fold", (F.col("_rank") % F.lit(k)).cast("int")).drop("_rank")
 
 
