@@ -19,6 +19,8 @@ from anemolog.schema import MEASURES, READINGS_SCHEMA
 from anemolog.streaming.upsert import overwrite_partitions, upsert
 
 BUCKET_COLUMNS = ["station_id", "bucket_start", "n", "mean_dir", "mean_speed_3d", "max_speed_3d", "mean_temp_c"]
+BUCKET_SCHEMA = ("station_id string, bucket_start timestamp_ntz, n bigint, mean_dir double, mean_speed_3d double, "
+                 "max_speed_3d double, mean_temp_c double, date date")
 
 
 def bucket_rows(merged: DataFrame, minutes: int = 30) -> DataFrame:
@@ -30,11 +32,11 @@ def bucket_rows(merged: DataFrame, minutes: int = 30) -> DataFrame:
     )
 
 
-def _apply(batch: DataFrame, state_dir: str, minutes: int) -> None:
+def _apply(batch: DataFrame, state_dir: str, staging: str, minutes: int) -> None:
     rows = batch.select("station_id", "ts", F.to_date("ts").alias("date"), "seq",
                         *[nan_to_null(m).alias(m) for m in MEASURES])
     content = upsert(rows, os.path.join(state_dir, "merged"), ["station_id", "ts"], copy_order(),
-                     os.path.join(state_dir, "staging"))
+                     staging)
     overwrite_partitions(bucket_rows(content, minutes), os.path.join(state_dir, "buckets"))
 
 
@@ -46,7 +48,7 @@ def start_rollup_stream(spark: SparkSession, source_dir: str, state_dir: str, ch
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(lambda df, epoch: _apply(df, state_dir, minutes)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, epoch: _apply(df, state_dir, f"{checkpoint_dir}/staging/{epoch}", minutes)).option(
         "checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -54,7 +56,7 @@ def start_rollup_stream(spark: SparkSession, source_dir: str, state_dir: str, ch
 
 def read_buckets(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current bucket rows."""
-    return spark.read.parquet(os.path.join(state_dir, "buckets")).select(*BUCKET_COLUMNS)
+    return spark.read.schema(BUCKET_SCHEMA).parquet(os.path.join(state_dir, "buckets")).select(*BUCKET_COLUMNS)
 
 
 def rollup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,9 +69,6 @@ def rollup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_buckets(spark, state)
 
 
-
-
-
 # Equivalent SQL over views named after the tables: the final buckets the
 # stream must reach, used by tests.
 ROLLUP_STREAM_SQL = "WITH" + MERGED_READINGS_CTE + """

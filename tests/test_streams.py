@@ -1,13 +1,17 @@
 """Streams reach the same final tables as their batch definitions, across restarts."""
 
+import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from anemolog.plans import jobs
+from anemolog.schema import MEASURES
 from anemolog.sources.tables import load_table
 from anemolog.streaming import ingest, rollups
+from anemolog.streaming.upsert import upsert
 from tests.compare import assert_same, duckdb_frame
 
 
@@ -62,14 +66,38 @@ def test_ingest_stream_survives_restart(spark, sf001, scratch):
     src = os.path.join(scratch, "lines")
     os.makedirs(src)
     state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
-    files, stored = load_table(spark, sf001, "landed_files"), load_table(spark, sf001, "readings")
+    stored = load_table(spark, sf001, "readings")
     for round_parts in (parts[:1], parts[1:]):
         for p in round_parts:
             for name in os.listdir(p):
                 if name.endswith(".parquet"):
                     os.link(os.path.join(p, name), os.path.join(src, f"{os.path.basename(p)}-{name}"))
-        query = ingest.start_ingest_stream(spark, src, files, stored, state, ckpt, files_per_trigger=1)
+        query = ingest.start_ingest_stream(spark, src, lambda: load_table(spark, sf001, "landed_files"), stored, state, ckpt, files_per_trigger=1)
         query.awaitTermination()
     sink = ingest.read_sink(spark, state)
     assert sink.groupBy("station_id", "ts").count().where("count > 1").count() == 0
     assert_same(sink, duckdb_frame(sf001, ingest.INGEST_STREAM_SQL), ["station_id", "ts"])
+
+
+def test_half_written_seed_is_finished(spark, scratch):
+    # Made-up rows for the test: two days of a station whose id looks like a number.
+    rows = [("007", 1, dt.datetime(2024, 10, day), 3.0) for day in (1, 2)]
+    stored = spark.createDataFrame(rows, "station_id string, seq bigint, ts timestamp_ntz, speed_3d double")
+    stored = stored.withColumns({m: F.lit(None).cast("double") for m in MEASURES if m != "speed_3d"})
+    ingest.seed_sink(stored, scratch)
+    shutil.copytree(f"{scratch}/readings/date=2024-10-01", f"{scratch}/half/readings/date=2024-10-01")
+    ingest.seed_sink(stored, f"{scratch}/half")
+    assert sorted(r["station_id"] for r in ingest.read_sink(spark, f"{scratch}/half").collect()) == ["007", "007"]
+
+
+def test_replay_finishes_an_interrupted_replacement(spark, scratch):
+    def rows(*values):  # made-up rows for the test
+        return spark.createDataFrame([("007", k, dt.date(2024, 10, 1)) for k in values], "station_id string, k bigint, date date")
+
+    table = f"{scratch}/table"
+    upsert(rows(1, 2), table, ["station_id", "k"], F.col("k"), f"{scratch}/staging/0")
+    upsert(rows(3), table, ["station_id", "k"], F.col("k"), f"{scratch}/staging/1")
+    # A stop after Spark removed the old partition and before it moved the new one in.
+    os.rename(f"{table}/date=2024-10-01", f"{scratch}/removed")
+    upsert(rows(3), table, ["station_id", "k"], F.col("k"), f"{scratch}/staging/1")
+    assert sorted(r["k"] for r in spark.read.parquet(table).collect()) == [1, 2, 3]
