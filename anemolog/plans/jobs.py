@@ -28,6 +28,15 @@ def indexed(spark: SparkSession, tables_dir: str, measures: list[str] = MEASURES
     return ordering.index_by_time(merged(spark, tables_dir, measures))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table under the checkpoint folder, read from there."""
+    from anemolog.sources.store import scratch_path
+
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Coverage and quality -------------------------------------------------------
 
 def time_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,8 +206,14 @@ def quadrant_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.quadrant_stats(merged(spark, tables_dir, ["speed_3d", "azimuth_deg"]))
 
 
-def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.correlation_matrix(merged(spark, tables_dir))
+def correlation_matrix(spark: SparkSession, tables_dir: str, created_at: str = "2024-12-02 00:00:00") -> DataFrame:
+    """Correlations per station, also published as one result document each, rounded to 4 decimals."""
+    from anemolog.sources import results
+
+    matrix = _written(stats.correlation_matrix(merged(spark, tables_dir)), "correlations")
+    _written(results.publish(load_table(spark, tables_dir, "analysis_results"),
+                             results.correlation_documents(matrix, created_at)), "analysis-results")
+    return matrix
 
 
 def wind_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,9 +286,11 @@ def read_daily_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the unreadable lines to a quarantine table; return that table."""
     from anemolog.sources import landed
 
-    return landed.rejected_lines(load_table(spark, tables_dir, "landed_files"), load_table(spark, tables_dir, "feed_lines"))
+    return _written(landed.rejected_lines(load_table(spark, tables_dir, "landed_files"),
+                                          load_table(spark, tables_dir, "feed_lines")), "quarantine")
 
 
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,6 +362,18 @@ def read_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.read_correlations(load_table(spark, tables_dir, "analysis_results"))
 
 
+def read_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.sources import results
+
+    return results.read_curves(load_table(spark, tables_dir, "analysis_results"))
+
+
+def read_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.sources import results
+
+    return results.read_predictions(load_table(spark, tables_dir, "analysis_results"))
+
+
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.sources import results
 

@@ -110,21 +110,25 @@ def ml_documents(scored: DataFrame, predictions: DataFrame, created_at, threshol
                                    F.first("ap").alias("ap")).select(
         *keys, F.struct(F.transform("_p", lambda x: x["precision"]).alias("precision"),
                         F.transform("_p", lambda x: x["recall"]).alias("recall"), F.col("ap").alias("ap_score")).alias("pr"))
+    # One type for both kinds of curve; fields that are null are left out of the JSON.
+    fields = [("roc", c) for c in ("fpr", "tpr", "auc_score")] + [("pr", c) for c in ("precision", "recall", "ap_score")]
+
+    def only(kind: str):
+        return F.struct(*[(F.col(f"{k}.{c}") if k == kind else F.when(F.lit(False), F.col(f"{k}.{c}"))).alias(c) for k, c in fields])
+
     curves = roc_doc.join(pr_doc, keys).groupBy(*KEYS).agg(F.map_from_entries(F.flatten(F.collect_list(F.array(
-        F.struct(F.concat("model", F.lit("_ROC")), F.to_json("roc")),
-        F.struct(F.concat("model", F.lit("_PR")), F.to_json("pr")),
+        F.struct(F.concat("model", F.lit("_ROC")).alias("k"), only("roc").alias("v")),
+        F.struct(F.concat("model", F.lit("_PR")).alias("k"), only("pr").alias("v")),
     )))).alias("_m"))
     plot_docs = curves.select(*KEYS, F.lit("ml_results").alias("collection"), F.lit("ml_plot_data").alias("type"),
                               F.to_json("_m").alias("data"))
-    pred = predictions.groupBy(*KEYS, "model").agg(
-        F.array_sort(F.collect_list(F.struct("idx", "speed_3d", F.col("ts").cast("string").alias("t")))).alias("_p"))
-    pred_docs = pred.groupBy(*KEYS).agg(F.map_from_entries(F.collect_list(F.struct(
-        F.concat("model", F.lit("_predictions")),
-        F.to_json(F.struct(F.transform("_p", lambda x: x["idx"]).alias("indices"),
-                           F.transform("_p", lambda x: x["speed_3d"]).alias("speeds"),
-                           F.transform("_p", lambda x: x["t"]).alias("times")))))).alias("_m")).select(
-        *KEYS, F.lit("ml_results").alias("collection"), F.lit("ml_prediction_data").alias("type"),
-        F.to_json(F.struct(F.lit(threshold).alias("threshold"), F.col("_m").alias("models"))).alias("data"))
+    events = F.array_sort(F.collect_list(F.when(F.col("model").isNotNull(), F.struct(
+        "idx", "speed_3d", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("t")))))
+    pred = predictions.groupBy(*KEYS).pivot("model", list(models.MODELS)).agg(events)
+    lists = [F.struct(F.transform(m, lambda x: x["idx"]).alias("indices"), F.transform(m, lambda x: x["speed_3d"]).alias("speeds"),
+                      F.transform(m, lambda x: x["t"]).alias("times")).alias(f"{m}_predictions") for m in models.MODELS]
+    pred_docs = pred.select(*KEYS, F.lit("ml_results").alias("collection"), F.lit("ml_prediction_data").alias("type"),
+                            F.to_json(F.struct(F.lit(threshold).alias("threshold"), *lists)).alias("data"))
     stamp = F.lit(str(created_at)).cast("timestamp_ntz")
     return plot_docs.withColumn("created_at", stamp).unionByName(pred_docs.withColumn("created_at", stamp))
 
