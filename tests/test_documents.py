@@ -14,5 +14,5 @@ def test_long_curves_and_prediction_lists_are_complete(spark):
         F.when(F.col("id") % 3 == 0, 1.0).otherwise(0.0).alias("label"), F.col("id").alias("idx"), F.lit(9.0).alias("speed_3d"),
         F.timestamp_seconds("id").cast("timestamp_ntz").alias("ts"))
     docs = {r["type"]: json.loads(r["data"]) for r in ml_documents(rows, rows, dt.datetime(2024, 12, 2), 5.0).collect()}
-    assert len(json.loads(docs["ml_plot_data"]["LR_ROC"])["fpr"]) >= 6000
-    assert json.loads(docs["ml_prediction_data"]["models"]["LR_predictions"])["indices"] == list(range(6000))
+    assert len(docs["ml_plot_data"]["LR_ROC"]["fpr"]) >= 6000
+    assert docs["ml_prediction_data"]["LR_predictions"]["indices"] == list(range(6000))
