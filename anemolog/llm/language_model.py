@@ -3,8 +3,14 @@
 A token's probability is that of its class after the words before it, times that of
 the token within its class. Words are put in classes of equal frequency; the rare and
 the unknown share the last one. The class follows from a softmax over hashed features
-of the history: the word before, the one before that, and both together. Within a
-class smoothed counts decide. Together the probabilities of all tokens add up to one.
+of the history: the word before, the one before that, and both together.
+
+Within a class the word follows from a second softmax over the same history, computed
+along a binary tree: each node halves the counts of the words below it and has weights
+of its own for every history. A word costs a few decisions, not one score for each word
+of its class. Without weights the tree gives smoothed counts. Rare words share leaves by
+their codes, and counts divide a leaf among them; the unknown word is spread over these
+leaves. Together the probabilities of all tokens add up to one.
 
 Training makes one pass over the corpus in a few rounds. In each, tasks add up the
 gradient over their share of the documents, and one update follows. Counts of frequent
@@ -19,6 +25,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +35,8 @@ from anemolog.sources.tables import load_table
 
 CLASSES = 32
 FEATURE_ROWS = 1 << 13
+INNER_ROWS = 1 << 18
+RARE_LEAVES = 1 << 14
 TABLE_BITS = 20
 TABLE_WORDS = 1 << 18
 ROUNDS = 4
@@ -42,23 +51,59 @@ def text_tokens(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Model:
-    """Frequent words by slot (code, class, log10 of count plus one), class sizes and softmax weights."""
+    """Frequent words by leaf (code, class, log10 of count plus one), class sizes and softmax weights.
+
+    ``leaves`` has the leaf of each slot, and rare words take those from ``first_rare`` on. The
+    path to leaf k is ``steps[ends[k]:ends[k + 1]]``, each step twice its node plus one for the right
+    side. ``shares`` has the right side's part of each node's counts, ``inner`` the weights of histories at nodes.
+    """
 
     codes: np.ndarray
     classes: np.ndarray
     log_counts: np.ndarray
     log_sizes: np.ndarray
     weights: np.ndarray
+    leaves: np.ndarray
+    first_rare: int
+    steps: np.ndarray
+    ends: np.ndarray
+    shares: np.ndarray
+    inner: np.ndarray
 
 
 def _slots(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def make_table(codes: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> Model:
+def word_trees(mass: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Steps, ends and shares of one binary tree for each class; the leaves of a class lie side by side."""
+    total = np.concatenate([[0.0], np.cumsum(mass)])
+    leaf, shares, found = np.arange(len(mass)), np.zeros(len(mass), np.float32), []
+    low, high = np.searchsorted(classes, classes), np.searchsorted(classes, classes, "right")
+    while (several := high - low > 1).any():
+        leaf, low, high = leaf[several], low[several], high[several]
+        # The border between two leaves names the node that parts them.
+        node = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
+        right = leaf >= node
+        shares[node] = (total[high] - total[node]) / (total[high] - total[low])
+        found.append((leaf, 2 * node + right))
+        low, high = np.where(right, node, low), np.where(right, high, node)
+    owner, steps = (np.concatenate([np.zeros(0, np.int64), *part]) for part in (zip(*found) if found else ((), ())))
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(mass)))])
+    return steps[np.argsort(owner, kind="stable")].astype(np.int32), ends, shares
+
+
+def _rare_leaf(tokens: np.ndarray, leaves: int) -> np.ndarray:
+    """Leaf of a rare word among ``leaves``, a power of two: the first bits of its code, mixed anew."""
+    return ((tokens * np.uint64(0x94D049BB133111EB)) >> np.uint64(32)).astype(np.int64) * leaves >> 32
+
+
+def make_table(codes: np.ndarray, counts: np.ndarray, total: int, distinct: int, by_leaf: np.ndarray | None = None) -> Model:
     """Model without history, from the most frequent words in falling order of count.
 
     Of words that meet in a slot the most frequent stays; the others count as rare.
+    ``by_leaf`` has the sum of count plus one over all words whose codes begin with each
+    of ``RARE_LEAVES`` values; without it all rare words share one leaf.
     """
     slots = _slots(codes)
     order = np.sort(np.unique(slots, return_index=True)[1])
@@ -67,30 +112,72 @@ def make_table(codes: np.ndarray, counts: np.ndarray, total: int, distinct: int)
     classes = np.minimum((mass - counts) * (CLASSES - 1) // max(1, total), CLASSES - 2).astype(np.uint8)
     sizes = np.bincount(classes, counts + 1, minlength=CLASSES).astype(float)
     sizes[-1] = total + distinct + 1 - sizes.sum()
-    model = Model(np.zeros(1 << TABLE_BITS, np.uint64), np.full(1 << TABLE_BITS, CLASSES - 1, np.uint8), np.zeros(1 << TABLE_BITS),
-                  np.log10(np.maximum(sizes, 1)), np.zeros((3 * FEATURE_ROWS + 1, CLASSES), np.float32))
-    model.codes[slots], model.classes[slots], model.log_counts[slots] = codes, classes, np.log10(counts + 1)
+    rare = sizes[-1:]
+    if by_leaf is not None:
+        rare = by_leaf - np.bincount(_rare_leaf(codes, RARE_LEAVES), counts + 1, minlength=RARE_LEAVES)
+        # Enough rare words in each leaf that none is left to the unknown word alone.
+        leaves = 1 << max(0, min(RARE_LEAVES, (distinct - len(codes)) // 16).bit_length() - 1)
+        rare = rare.reshape(leaves, -1).sum(axis=1) + 1 / leaves
+    none = np.zeros(len(rare))
+    classes = np.concatenate([classes, np.full(len(rare), CLASSES - 1, np.uint8)])
+    steps, ends, shares = word_trees(np.concatenate([counts + 1, rare]), classes)
+    leaves = np.full(1 << TABLE_BITS, len(codes), np.int32)
+    leaves[slots] = np.arange(len(codes))
+    model = Model(np.concatenate([codes, none.astype(np.uint64)]), classes, np.concatenate([np.log10(counts + 1), none]),
+                  np.log10(np.maximum(sizes, 1)), np.zeros((3 * FEATURE_ROWS + 1, CLASSES), np.float32),
+                  leaves, len(codes), steps, ends, shares, np.zeros(3 * INNER_ROWS, np.float32))
     with np.errstate(divide="ignore"):
         model.weights[-1] = np.maximum(np.log(sizes / sizes.sum()), -30)
     return model
 
 
+def leaves_of(model: Model, tokens: np.ndarray) -> np.ndarray:
+    leaf = model.leaves[_slots(tokens)]
+    rare = model.first_rare + _rare_leaf(tokens, len(model.codes) - model.first_rare)
+    return np.where(model.codes[leaf] == tokens, leaf, rare)
+
+
 def look_up(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Class of each token, its log count, and whether the table holds it."""
-    slots = _slots(tokens)
-    held = model.codes[slots] == tokens
-    return np.where(held, model.classes[slots], CLASSES - 1), np.where(held, model.log_counts[slots], 0.0), held
+    leaf = leaves_of(model, tokens)
+    return model.classes[leaf], model.log_counts[leaf], leaf < model.first_rare
 
 
-def features(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """Weight rows that the history of each token switches on; texts begin at ``starts``."""
+def histories(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Codes of the word before each token, of the one before that, and of both; texts begin at ``starts``."""
     before = np.concatenate([[START], tokens[:-1]])
     before[starts] = START
     earlier = np.concatenate([[START], before[:-1]])
     earlier[starts] = START
-    shift = np.uint64(64 - FEATURE_ROWS.bit_length() + 1)
     both = before * np.uint64(0x9E3779B97F4A7C15) + earlier
-    return [((part * np.uint64(0xBF58476D1CE4E5B9)) >> shift).astype(np.int64) + k * FEATURE_ROWS for k, part in enumerate((before, earlier, both))]
+    return [part * np.uint64(0xBF58476D1CE4E5B9) for part in (before, earlier, both)]
+
+
+def features(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Weight rows that the history of each token switches on."""
+    shift = np.uint64(64 - FEATURE_ROWS.bit_length() + 1)
+    return [(part >> shift).astype(np.int64) + k * FEATURE_ROWS for k, part in enumerate(histories(tokens, starts))]
+
+
+def decisions(model: Model, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """All steps from the class of each token down to its leaf.
+
+    Returns the number of steps of each token and, for each step, whether it goes right, the
+    places of its weights, the probability of going right, and the log10 of how many times
+    likelier than by counts alone the history makes the side taken.
+    """
+    leaf = leaves_of(model, tokens)
+    begin = model.ends[leaf]
+    lengths = model.ends[leaf + 1] - begin
+    steps = model.steps[np.arange(lengths.sum()) + np.repeat(begin - np.cumsum(lengths) + lengths, lengths)]
+    node, right = steps >> 1, (steps & 1).astype(bool)
+    mixed = node.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    shift = np.uint64(64 - INNER_ROWS.bit_length() + 1)
+    places = [((np.repeat(part, lengths) + mixed) >> shift).view(np.int64) + k * INNER_ROWS for k, part in enumerate(histories(tokens, starts))]
+    lift = np.exp(model.inner[places[0]] + model.inner[places[1]] + model.inner[places[2]])
+    share = model.shares[node]
+    whole = 1 - share + share * lift
+    return lengths, right, places, share * lift / whole, np.log10(np.where(right, lift, 1) / whole)
 
 
 def class_probabilities(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
@@ -125,33 +212,61 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "code bigint, seen bigint").groupBy("code").agg(F.sum("seen").alias("seen"))
 
 
-def _gradient(texts: DataFrame, model: Model) -> np.ndarray:
-    """Observed and expected class counts of every weight row, added up over all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast((model.codes, model.classes, model.weights))
+def _leaf_sums(counts: DataFrame) -> DataFrame:
+    """Sum of count plus one over all words of each rare leaf, were all words rare."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(RARE_LEAVES)
+        for batch in batches:
+            leaf = _rare_leaf(batch.column(0).to_numpy().view(np.uint64), RARE_LEAVES)
+            sums += np.bincount(leaf, batch.column(1).to_numpy() + 1, minlength=RARE_LEAVES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(RARE_LEAVES)), pa.array(sums)], ["leaf", "mass"])
+
+    return counts.select("code", "seen").mapInArrow(run, "leaf bigint, mass double").groupBy("leaf").agg(F.sum("mass"))
+
+
+def _share_words(spark: SparkSession, model: Model) -> Broadcast:
+    """Send out once what stays the same while the weights are learned."""
+    return spark.sparkContext.broadcast({name: value for name, value in vars(model).items() if name not in ("weights", "inner")})
+
+
+def _gradient(texts: DataFrame, model: Model, words: Broadcast) -> np.ndarray:
+    """Sums over all texts for every weight: a row has those of 32 weights twice.
+
+    First come the class weights, with observed and expected counts; then the weights at
+    tree nodes, with the error of the probability to go right and its variance.
+    """
+    learned = texts.sparkSession.sparkContext.broadcast((model.weights, model.inner))
     size = len(model.weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, classes, weights = shared.value
+        weights, inner = learned.value
+        table = Model(**words.value, weights=weights, inner=inner)
         seen, expected = np.zeros(size * CLASSES), np.zeros((size, CLASSES), np.float32)
+        error, variance = np.zeros(len(table.inner)), np.zeros(len(table.inner))
         for batch in batches:
             for _, tokens, starts in _token_blocks(batch.column(0).cast(pa.binary()).to_pylist()):
-                slots = _slots(tokens)
-                target = np.where(codes[slots] == tokens, classes[slots], CLASSES - 1).astype(np.int64)
+                target = look_up(table, tokens)[0].astype(np.int64)
                 rows = features(tokens, starts)
-                likely = class_probabilities(weights, rows)
+                likely = class_probabilities(table.weights, rows)
                 for part in rows:
                     seen += np.bincount(part * CLASSES + target, minlength=len(seen))
                     order = np.argsort(part.astype(np.uint16), kind="stable")
                     begins = np.flatnonzero(np.diff(part[order], prepend=-1))
                     expected[part[order[begins]]] += np.add.reduceat(likely[order], begins)
-        both = np.hstack([seen.reshape(size, CLASSES), expected]).astype(np.float32)
+                _, right, places, chance, _ = decisions(table, tokens, starts)
+                for place in places:
+                    error += np.bincount(place, right - chance, minlength=len(error))
+                    variance += np.bincount(place, chance * (1 - chance), minlength=len(error))
+        both = np.vstack([np.hstack([seen.reshape(size, CLASSES), expected]),
+                          np.hstack([error.reshape(-1, CLASSES), variance.reshape(-1, CLASSES)])]).astype(np.float32)
         used = np.flatnonzero(both.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, both[used].T)], ["part", *names])
 
     names = [f"c{k}" for k in range(2 * CLASSES)]
-    sums = texts.mapInArrow(run, "part bigint, " + ", ".join(f"{n} float" for n in names)).groupBy("part").agg(
+    # Every task sends sums for most weights, however few its texts: no more tasks than run at once.
+    sums = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "part bigint, " + ", ".join(f"{n} float" for n in names)).groupBy("part").agg(
         *[F.sum(n).alias(n) for n in names]).toArrow().to_pandas().to_numpy(float)
-    out = np.zeros((size, 2 * CLASSES))
+    out = np.zeros((size + len(model.inner) // CLASSES, 2 * CLASSES))
     if len(sums):
         out[sums[:, 0].astype(int)] = sums[:, 1:]
     return out
@@ -167,32 +282,40 @@ def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
     return top.sort_values(["seen", "code"], ascending=[False, True])
 
 
-def fit(texts: DataFrame, counts: DataFrame, total: int, distinct: int, part: str = "part", rounds: int = ROUNDS) -> Model:
+def fit(texts: DataFrame, counts: DataFrame, total: int, distinct: int, part: str = "part", rounds: int = ROUNDS) -> tuple[Model, Broadcast]:
     """Train on ``texts`` (text, part); round k takes the rows whose part is k."""
     top = most_frequent(counts, TABLE_WORDS)
-    model = make_table(top["code"].to_numpy(np.int64).view(np.uint64), top["seen"].to_numpy(np.int64), total, distinct)
+    by_leaf = np.zeros(RARE_LEAVES)
+    for leaf, mass in _leaf_sums(counts).collect():
+        by_leaf[leaf] += mass
+    model = make_table(top["code"].to_numpy(np.int64).view(np.uint64), top["seen"].to_numpy(np.int64), total, distinct, by_leaf)
+    words = _share_words(texts.sparkSession, model)
     for k in range(rounds):
-        both = _gradient(texts.where(F.col(part) == k).select("text"), model)
-        seen, expected = both[:, :CLASSES], both[:, CLASSES:]
+        both = _gradient(texts.where(F.col(part) == k).select("text"), model, words)
+        seen, expected = np.split(both[:len(model.weights)], 2, axis=1)
+        error, variance = np.split(both[len(model.weights):], 2, axis=1)
         # The gradient over its own scale: a Newton step for each weight alone, shared among the three features.
         step = (seen - expected) / (np.maximum(seen, expected) + 20)
-        model = replace(model, weights=(model.weights + 0.6 * step).astype(np.float32))
-    return model
+        inner = model.inner + 0.6 * (error / (variance + 5)).ravel()
+        model = replace(model, weights=(model.weights + 0.6 * step).astype(np.float32), inner=inner.astype(np.float32))
+    return model, words
 
 
-def _scored(rows: DataFrame, model: Model) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(
-        (model.codes, model.classes, model.log_counts, model.log_sizes, model.weights))
+def _scored(rows: DataFrame, model: Model, words: Broadcast) -> DataFrame:
+    learned = rows.sparkSession.sparkContext.broadcast((model.weights, model.inner))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Model(*shared.value)
+        weights, inner = learned.value
+        table = Model(**words.value, weights=weights, inner=inner)
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             sums, rare = [np.zeros((0, 4))], []
             for _, tokens, starts in _token_blocks(texts):
                 target, log_counts, held = look_up(table, tokens)
                 likely = class_probabilities(table.weights, features(tokens, starts))[np.arange(len(tokens)), target]
-                ahead = np.log10(np.maximum(likely, 1e-30).astype(float)) - table.log_sizes[target]
+                lengths, *_, gains = decisions(table, tokens, starts)
+                within = np.bincount(np.repeat(np.arange(len(tokens)), lengths), gains, minlength=len(tokens))
+                ahead = np.log10(np.maximum(likely, 1e-30).astype(float)) - table.log_sizes[target] + within
                 sums.append(np.stack([np.add.reduceat(v.astype(float), starts) for v in (np.ones(len(tokens)), held, log_counts, ahead)], axis=1))
                 rare += [part[~known].view(np.int64) for part, known in zip(np.split(tokens, starts[1:]), np.split(held, starts[1:]))]
             sums = np.concatenate(sums)
@@ -218,8 +341,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     texts = training.select(F.col(text_col).alias("text"), (F.crc32(F.col(id_col).cast("string").cast("binary")) % 1009 % rounds).alias("part"))
     counts = materialise(_token_counts(texts.select("text")))
     total, distinct = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    model = fit(texts, counts, total, distinct, rounds=rounds)
-    scored = materialise(_scored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), model)
+    model, words = fit(texts, counts, total, distinct, rounds=rounds)
+    scored = materialise(_scored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), model, words)
                          .withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("code")).join(counts, "code").groupBy("row").agg(
         F.count("*").alias("more_known"), F.sum(F.log10(F.col("seen") + 1)).alias("more_log"))

@@ -123,3 +123,41 @@ def test_next_token_probabilities_add_up_to_one():
     inside = 10 ** (log_counts - model.log_sizes[classes]) * likely[classes]
     rest = 10 ** model.log_sizes[-1] - (3 + 7 + 1)  # three rare words seen seven times, and the unknown one
     assert held.all() and inside.sum() + likely[-1] == pytest.approx(1, abs=1e-5) and rest == pytest.approx(0, abs=1e-6)
+
+
+def test_language_model_tells_words_of_one_class_apart(spark):
+    rng = random.Random(5)
+    # Made-up words, all about equally frequent and far more than there are classes; each is followed by one of two others.
+    def text():
+        k, out = rng.randrange(640), []
+        for _ in range(100):
+            k = (k * 2 + rng.randrange(2)) % 640
+            out.append(f"w{k}")
+        return out
+    texts = [text() for _ in range(1500)]
+    # The same words in random order: as frequent, but none is likely after the one before.
+    mixed = [rng.sample(t, len(t)) for t in texts[1400:]]
+    docs = spark.createDataFrame([(k, " ".join(t), None) for k, t in enumerate(texts + mixed)], DOCS)
+    got = {r.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id < 1400")).collect()}
+    tokens = sum(got[k].n_tokens for k in range(1400, 1500))
+    gain = sum(got[k].score - got[k].base_score for k in range(1400, 1500)) / tokens
+    # Knowing the class of the next word for certain gains log10(32) at most.
+    assert gain > log10(language_model.CLASSES) + 0.2
+    assert sum(got[k].score for k in range(1400, 1500)) > sum(got[k].score for k in range(1500, 1600)) + tokens
+
+
+def test_word_probabilities_add_up_to_one_after_any_history():
+    codes = np.random.default_rng(3).integers(0, 2**63, 3000).astype(np.uint64) * np.uint64(2)
+    counts = np.sort(np.random.default_rng(4).integers(1, 900, 3000))[::-1]
+    by_leaf = np.bincount(language_model._rare_leaf(codes, language_model.RARE_LEAVES), counts + 1, minlength=language_model.RARE_LEAVES)
+    model = language_model.make_table(codes[:2000], counts[:2000], int(counts.sum()), 3000, by_leaf)
+    model.inner[:] = np.random.default_rng(5).normal(0, 1, len(model.inner))
+    model.weights[:] += np.random.default_rng(6).normal(0, 1, model.weights.shape)
+    # Each word alone in its text, so that all have the same history.
+    starts = np.arange(len(codes))
+    classes, _, _ = language_model.look_up(model, codes)
+    likely = language_model.class_probabilities(model.weights, language_model.features(codes, starts))[starts, classes]
+    lengths, *_, gains = language_model.decisions(model, codes, starts)
+    within = np.bincount(np.repeat(starts, lengths), gains, minlength=len(codes))
+    words = likely * (counts + 1) * 10 ** (within - model.log_sizes[classes])
+    assert len(model.ends) - 1 - model.first_rare > 1 and words.sum() == pytest.approx(1, abs=1e-3)
