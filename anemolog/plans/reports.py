@@ -3,14 +3,15 @@
 Each run computes its tables with the operators, publishes the documents
 a dashboard reads (one current document per station and type) and returns
 a per-station summary. Documents hold every curve point and every predicted
-reading, so their size grows with a station's test rows.
+reading. Predictions come in numbered parts of bounded length, one for each
+block of a station's positions; a curve's length grows with its distinct scores.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anemolog.operators import rolling, stats
@@ -23,6 +24,8 @@ from anemolog.sources.store import scratch_path
 from anemolog.sources.tables import load_table
 
 KEYS = ["station_id"]
+# Positions of a station that one part of its predictions covers: some 8 MB of JSON at most.
+PART_POSITIONS = 1 << 16
 
 
 def pca_documents(comps: DataFrame, created_at) -> DataFrame:
@@ -96,6 +99,36 @@ def publish_results(spark: SparkSession, tables_dir: str, created_at=None) -> Da
     return _write_results(spark, results.publish(load_table(spark, tables_dir, "analysis_results"), docs))
 
 
+def write_events(spark: SparkSession, predicted: DataFrame) -> DataFrame:
+    """Write predicted events as rows of a table partitioned by station and model, and read them from there."""
+    events = predicted.select(*KEYS, "model", "ts", "idx", "speed_3d")
+    path = scratch_path(spark, "predicted-events")
+    events.write.partitionBy(*KEYS, "model").parquet(path)
+    return spark.read.schema(events.schema).parquet(path)
+
+
+def prediction_documents(predictions: DataFrame, threshold: float) -> DataFrame:
+    """Predicted events per station in numbered parts; ``first`` counts a model's events in earlier parts."""
+    keys = [*KEYS, "part", "model"]
+    placed = predictions.withColumn("part", F.floor(F.col("idx") / F.lit(PART_POSITIONS)))
+    earlier = Window.partitionBy(*KEYS, "model").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("first"))
+    events = placed.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(
+        "idx", "speed_3d", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("t")))).alias("events"))
+    parts = events.join(first, keys).groupBy(*KEYS, "part").pivot("model", list(models.MODELS)).agg(F.first(F.struct("first", "events")))
+
+    def values(model: str, field: str, kind: str):
+        listed = F.transform(F.col(f"{model}.events"), lambda x: x[field])
+        return F.coalesce(listed, F.array().cast(f"array<{kind}>"))
+
+    lists = [F.struct(F.col(f"{m}.first").alias("first"), values(m, "idx", "bigint").alias("indices"),
+                      values(m, "speed_3d", "double").alias("speeds"), values(m, "t", "string").alias("times")).alias(f"{m}_predictions")
+             for m in models.MODELS]
+    return parts.select(*KEYS, F.lit("ml_results").alias("collection"), F.lit("ml_prediction_data").alias("type"),
+                        F.to_json(F.struct("part", F.lit(threshold).alias("threshold"), *lists)).alias("data"))
+
+
 def ml_documents(scored: DataFrame, predictions: DataFrame, created_at, threshold: float) -> DataFrame:
     """Curve and prediction documents per station from scored test rows and all-row predictions."""
     s = scored.withColumnRenamed("probability", "score")
@@ -122,13 +155,7 @@ def ml_documents(scored: DataFrame, predictions: DataFrame, created_at, threshol
     )))).alias("_m"))
     plot_docs = curves.select(*KEYS, F.lit("ml_results").alias("collection"), F.lit("ml_plot_data").alias("type"),
                               F.to_json("_m").alias("data"))
-    events = F.array_sort(F.collect_list(F.when(F.col("model").isNotNull(), F.struct(
-        "idx", "speed_3d", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("t")))))
-    pred = predictions.groupBy(*KEYS).pivot("model", list(models.MODELS)).agg(events)
-    lists = [F.struct(F.transform(m, lambda x: x["idx"]).alias("indices"), F.transform(m, lambda x: x["speed_3d"]).alias("speeds"),
-                      F.transform(m, lambda x: x["t"]).alias("times")).alias(f"{m}_predictions") for m in models.MODELS]
-    pred_docs = pred.select(*KEYS, F.lit("ml_results").alias("collection"), F.lit("ml_prediction_data").alias("type"),
-                            F.to_json(F.struct(F.lit(threshold).alias("threshold"), *lists)).alias("data"))
+    pred_docs = prediction_documents(predictions, threshold)
     stamp = F.lit(str(created_at)).cast("timestamp_ntz")
     return plot_docs.withColumn("created_at", stamp).unionByName(pred_docs.withColumn("created_at", stamp))
 
@@ -147,7 +174,7 @@ def ml_evaluate(spark: SparkSession, tables_dir: str, threshold: float = 5.0, cr
     every = models.holdout_predictions(rows, score_all=True)
     scored = every.where(F.col("is_test")).drop("is_test")
     positions = with_positions(rows.withColumn("date", F.to_date("ts")), KEYS).select(*KEYS, "ts", "idx", "speed_3d")
-    predicted = every.where(F.col("prediction") == 1.0).join(positions, [*KEYS, "ts"])
+    predicted = write_events(spark, every.where(F.col("prediction") == 1.0).join(positions, [*KEYS, "ts"]))
     docs = ml_documents(scored, predicted, created_at, threshold)
     published = _write_results(spark, results.publish(load_table(spark, tables_dir, "analysis_results"), docs))
     keys = [*KEYS, "model"]

@@ -38,3 +38,21 @@ def test_broken_and_short_lists(spark):
 def test_stored_documents_have_rows_of_every_model(spark, sf001):
     assert jobs.read_curves(spark, sf001).select("model", "curve").distinct().count() == 6
     assert jobs.read_predictions(spark, sf001).where(F.col("actual_speed").isNotNull() & F.col("ts").isNotNull()).count() > 0
+
+
+def test_long_predictions_are_published_in_parts(spark, tmp_path):
+    start, size = dt.datetime(2024, 10, 1), reports.PART_POSITIONS
+    # Made-up events for the test, in the first, second and twelfth block of positions.
+    rows = [("007", m, start + dt.timedelta(seconds=k), k, float(k)) for m, places in (
+        ("LR", (3, size - 1, size, 11 * size)), ("RF", (size + 5,))) for k in places]
+    predicted = reports.write_events(spark, spark.createDataFrame(rows, "station_id string, model string, ts timestamp_ntz, idx bigint, speed_3d double"))
+    docs = reports.prediction_documents(predicted, 5.0).withColumn("created_at", F.lit("2024-10-02").cast("timestamp_ntz"))
+    old = spark.createDataFrame([(8, "007", "ml_results", "ml_prediction_data", "{}", start)],
+                                "result_id bigint, station_id string, collection string, type string, data string, created_at timestamp_ntz")
+    stored = results.publish(old, docs).cache()
+    assert [r["result_id"] for r in stored.orderBy("result_id").collect()] == [9, 10, 11]
+    events = results.read_predictions(stored).orderBy("model", "event").collect()
+    assert [(r["station_id"], r["model"], r["event"], r["idx"], r["ts"]) for r in events] == [
+        ("007", m, n, k, t) for n, (_, m, t, k, _) in zip((0, 1, 2, 3, 0), rows)]
+    results.export_documents(stored, str(tmp_path / "documents"))
+    assert spark.read.json(str(tmp_path / "documents")).count() == 3
