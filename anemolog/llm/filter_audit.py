@@ -17,6 +17,7 @@ from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -47,10 +48,10 @@ o AS (SELECT a.x || b.x || c3.x || d.x || e.x AS filter_order FROM c a, c b, c c
       WHERE len(list_distinct([a.x, b.x, c3.x, d.x, e.x])) = 5),
 s AS (SELECT filter_order, unnest([1, 2, 3, 4, 5]) AS step FROM o),
 k AS (SELECT *, ascii(filter_order[step]) - 64 AS own,
-             list_transform(range(1, step), j -> ascii(filter_order[j]) - 64) AS earlier FROM s),
+             list_transform(range(1, step), lambda j: ascii(filter_order[j]) - 64) AS earlier FROM s),
 r AS (
   SELECT part, filter_order, step::INTEGER AS step, own, g.n, g.good, g.toxic, fails[own] AS failed,
-         len(list_filter(earlier, j -> fails[j])) > 0 AS gone, len(list_filter(fails, v -> v)) = 1 AS alone
+         len(list_filter(earlier, lambda j: fails[j])) > 0 AS gone, len(list_filter(fails, lambda v: v)) = 1 AS alone
   FROM g, k)
 SELECT part, filter_order, step, coalesce(sum(n) FILTER (NOT gone AND NOT failed), 0)::BIGINT AS kept,
        coalesce(sum(n) FILTER (failed AND NOT gone), 0)::BIGINT AS removed,
@@ -158,7 +159,7 @@ def text_checks(docs: DataFrame, *keep: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, fails = [], []
-            chars = pa.compute.utf8_length(batch.column("checked_text")).to_pylist()
+            chars = pc.utf8_length(batch.column("checked_text")).to_pylist()
             for text, length in zip(batch.column("checked_text").cast(pa.binary()).to_pylist(), chars):
                 words = text.split()
                 digests.append(hashlib.sha256(text).digest())
@@ -182,5 +183,5 @@ def document_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     marks = load_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     # Joined on the id as well, so that a text with very many copies spreads over all tasks.
-    rows = checked.join(first, ["doc_id", "digest"], "left").withColumn("E", F.coalesce("later", F.lit(True))).join(marks, "doc_id", "left")
+    rows = checked.join(first, ["doc_id", "digest"], "left").withColumn("E", F.col("later").isNull() & F.col("doc_id").isNotNull()).join(marks, "doc_id", "left")
     return audit_filters(rows, "part", "doc_id", FILTERS, ["good", "toxic"])
