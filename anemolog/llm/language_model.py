@@ -13,14 +13,17 @@ their codes, and counts divide a leaf among them; the unknown word is spread ove
 leaves. Together the probabilities of all tokens add up to one.
 
 Training makes one pass over the corpus in a few rounds. In each, tasks add up the
-gradient over their share of the documents, and one update follows. Counts of frequent
-words travel to the tasks in a table of fixed size; all others are joined.
+gradient over their share of the documents, and one update follows. The tables of history
+weights grow with the square root of the corpus, about as its contexts do, and so does the
+number of tasks: what they send for an update stays in proportion to the corpus. Counts of
+frequent words travel to the tasks in a table of fixed size; all others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -34,8 +37,9 @@ from anemolog.llm.word_codes import word_codes
 from anemolog.sources.tables import load_table
 
 CLASSES = 32
-FEATURE_ROWS = 1 << 13
-INNER_ROWS = 1 << 18
+LEAST_ROWS = 256
+INNER_PER_ROW = 32
+ROWS_PER_TASK = 1500
 RARE_LEAVES = 1 << 14
 TABLE_BITS = 20
 TABLE_WORDS = 1 << 18
@@ -98,6 +102,11 @@ def _rare_leaf(tokens: np.ndarray, leaves: int) -> np.ndarray:
     return ((tokens * np.uint64(0x94D049BB133111EB)) >> np.uint64(32)).astype(np.int64) * leaves >> 32
 
 
+def feature_rows(total: int) -> int:
+    """Hashed contexts that each history feature tells apart, for a corpus of ``total`` tokens."""
+    return max(LEAST_ROWS, isqrt(total))
+
+
 def make_table(codes: np.ndarray, counts: np.ndarray, total: int, distinct: int, by_leaf: np.ndarray | None = None) -> Model:
     """Model without history, from the most frequent words in falling order of count.
 
@@ -124,8 +133,8 @@ def make_table(codes: np.ndarray, counts: np.ndarray, total: int, distinct: int,
     leaves = np.full(1 << TABLE_BITS, len(codes), np.int32)
     leaves[slots] = np.arange(len(codes))
     model = Model(np.concatenate([codes, none.astype(np.uint64)]), classes, np.concatenate([np.log10(counts + 1), none]),
-                  np.log10(np.maximum(sizes, 1)), np.zeros((3 * FEATURE_ROWS + 1, CLASSES), np.float32),
-                  leaves, len(codes), steps, ends, shares, np.zeros(3 * INNER_ROWS, np.float32))
+                  np.log10(np.maximum(sizes, 1)), np.zeros((3 * feature_rows(total) + 1, CLASSES), np.float32),
+                  leaves, len(codes), steps, ends, shares, np.zeros(3 * INNER_PER_ROW * feature_rows(total), np.float32))
     with np.errstate(divide="ignore"):
         model.weights[-1] = np.maximum(np.log(sizes / sizes.sum()), -30)
     return model
@@ -153,10 +162,14 @@ def histories(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return [part * np.uint64(0xBF58476D1CE4E5B9) for part in (before, earlier, both)]
 
 
-def features(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """Weight rows that the history of each token switches on."""
-    shift = np.uint64(64 - FEATURE_ROWS.bit_length() + 1)
-    return [(part >> shift).astype(np.int64) + k * FEATURE_ROWS for k, part in enumerate(histories(tokens, starts))]
+def _row_of(codes: np.ndarray, rows: int) -> np.ndarray:
+    """Row of a hash table with ``rows`` rows for each code, by its first 32 bits."""
+    return (codes >> np.uint64(32)).view(np.int64) * rows >> 32
+
+
+def features(tokens: np.ndarray, starts: np.ndarray, rows: int) -> list[np.ndarray]:
+    """Weight rows that the history of each token switches on, with ``rows`` for each feature."""
+    return [_row_of(part, rows) + k * rows for k, part in enumerate(histories(tokens, starts))]
 
 
 def decisions(model: Model, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
@@ -172,8 +185,8 @@ def decisions(model: Model, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.
     steps = model.steps[np.arange(lengths.sum()) + np.repeat(begin - np.cumsum(lengths) + lengths, lengths)]
     node, right = steps >> 1, (steps & 1).astype(bool)
     mixed = node.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    shift = np.uint64(64 - INNER_ROWS.bit_length() + 1)
-    places = [((np.repeat(part, lengths) + mixed) >> shift).view(np.int64) + k * INNER_ROWS for k, part in enumerate(histories(tokens, starts))]
+    rows = len(model.inner) // 3
+    places = [_row_of(np.repeat(part, lengths) + mixed, rows) + k * rows for k, part in enumerate(histories(tokens, starts))]
     lift = np.exp(model.inner[places[0]] + model.inner[places[1]] + model.inner[places[2]])
     share = model.shares[node]
     whole = 1 - share + share * lift
@@ -237,38 +250,38 @@ def _gradient(texts: DataFrame, model: Model, words: Broadcast) -> np.ndarray:
     """
     learned = texts.sparkSession.sparkContext.broadcast((model.weights, model.inner))
     size = len(model.weights)
+    each = size // 3
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, inner = learned.value
         table = Model(**words.value, weights=weights, inner=inner)
-        seen, expected = np.zeros(size * CLASSES), np.zeros((size, CLASSES), np.float32)
+        seen, expected = np.zeros(size * CLASSES), np.zeros((CLASSES, size))
         error, variance = np.zeros(len(table.inner)), np.zeros(len(table.inner))
         for batch in batches:
             for _, tokens, starts in _token_blocks(batch.column(0).cast(pa.binary()).to_pylist()):
                 target = look_up(table, tokens)[0].astype(np.int64)
-                rows = features(tokens, starts)
-                likely = class_probabilities(table.weights, rows)
-                for part in rows:
+                rows = features(tokens, starts, each)
+                likely = np.ascontiguousarray(class_probabilities(table.weights, rows).T)
+                for k, part in enumerate(rows):
                     seen += np.bincount(part * CLASSES + target, minlength=len(seen))
-                    order = np.argsort(part.astype(np.uint16), kind="stable")
-                    begins = np.flatnonzero(np.diff(part[order], prepend=-1))
-                    expected[part[order[begins]]] += np.add.reduceat(likely[order], begins)
+                    for own, chances in zip(expected, likely):
+                        own[k * each:(k + 1) * each] += np.bincount(part - k * each, chances, minlength=each)
                 _, right, places, chance, _ = decisions(table, tokens, starts)
                 for place in places:
                     error += np.bincount(place, right - chance, minlength=len(error))
                     variance += np.bincount(place, chance * (1 - chance), minlength=len(error))
-        both = np.vstack([np.hstack([seen.reshape(size, CLASSES), expected]),
+        both = np.vstack([np.hstack([seen.reshape(size, CLASSES), expected.T]),
                           np.hstack([error.reshape(-1, CLASSES), variance.reshape(-1, CLASSES)])]).astype(np.float32)
         used = np.flatnonzero(both.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, both[used].T)], ["part", *names])
 
     names = [f"c{k}" for k in range(2 * CLASSES)]
-    # Every task sends sums for most weights, however few its texts: no more tasks than run at once.
-    sums = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "part bigint, " + ", ".join(f"{n} float" for n in names)).groupBy("part").agg(
-        *[F.sum(n).alias(n) for n in names]).toArrow().to_pandas().to_numpy(float)
-    out = np.zeros((size + len(model.inner) // CLASSES, 2 * CLASSES))
-    if len(sums):
-        out[sums[:, 0].astype(int)] = sums[:, 1:]
+    # Every task sends sums for most weights, however few its texts: tasks grow with the tables, not with the partitions.
+    sums = texts.coalesce(max(1, each // ROWS_PER_TASK)).mapInArrow(run, "part bigint, " + ", ".join(f"{n} float" for n in names)).groupBy("part").agg(
+        *[F.sum(n).cast("float").alias(n) for n in names]).toArrow()
+    out = np.zeros((size + len(model.inner) // CLASSES, 2 * CLASSES), np.float32)
+    for k, name in enumerate(names):
+        out[sums.column("part").to_numpy(), k] = sums.column(name).to_numpy()
     return out
 
 
@@ -312,7 +325,7 @@ def _scored(rows: DataFrame, model: Model, words: Broadcast) -> DataFrame:
             sums, rare = [np.zeros((0, 4))], []
             for _, tokens, starts in _token_blocks(texts):
                 target, log_counts, held = look_up(table, tokens)
-                likely = class_probabilities(table.weights, features(tokens, starts))[np.arange(len(tokens)), target]
+                likely = class_probabilities(table.weights, features(tokens, starts, len(table.weights) // 3))[np.arange(len(tokens)), target]
                 lengths, *_, gains = decisions(table, tokens, starts)
                 within = np.bincount(np.repeat(np.arange(len(tokens)), lengths), gains, minlength=len(tokens))
                 ahead = np.log10(np.maximum(likely, 1e-30).astype(float)) - table.log_sizes[target] + within

@@ -23,7 +23,12 @@ def word_codes(text: bytes) -> np.ndarray:
     chars = chars[starts[0]:]
     starts = starts - starts[0]
     place = np.arange(len(chars)) - np.repeat(starts, np.diff(np.append(starts, len(chars))))
-    codes = np.add.reduceat(_BYTE[chars] * _PLACE[place & 4095], starts)
+    factors = _PLACE[place & 4095]
+    if place.max() > 4095:
+        # Very long words: every further stretch of 4096 bytes has factors of its own.
+        stretch = (place >> 12).astype(np.uint64) * _MIX[0]
+        factors = factors * ((stretch ^ stretch >> np.uint64(31)) << np.uint64(1) | np.uint64(1))
+    codes = np.add.reduceat(_BYTE[chars] * factors, starts)
     codes = (codes ^ (codes >> np.uint64(32))) * _MIX[0]
     return codes ^ (codes >> np.uint64(29))
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from anemolog.llm import language_model, quality_classifier, quality_rules, toxicity
+from anemolog.llm.word_codes import word_codes
 
 DOCS = "doc_id bigint, text string, score string"
 WORDS = ["stone", "river", "walks", "over", "the", "green", "hill", "and", "sings", "of", "rain", "when", "night", "falls", "softly"]
@@ -119,7 +120,7 @@ def test_next_token_probabilities_add_up_to_one():
     model = language_model.make_table(codes, counts, int(counts.sum()) + 7, 53)
     weights = model.weights + np.random.default_rng(2).normal(0, 1, model.weights.shape).astype(np.float32)
     classes, log_counts, held = language_model.look_up(model, codes)
-    likely = language_model.class_probabilities(weights, language_model.features(codes[:1], np.array([0])))[0]
+    likely = language_model.class_probabilities(weights, language_model.features(codes[:1], np.array([0]), len(weights) // 3))[0]
     inside = 10 ** (log_counts - model.log_sizes[classes]) * likely[classes]
     rest = 10 ** model.log_sizes[-1] - (3 + 7 + 1)  # three rare words seen seven times, and the unknown one
     assert held.all() and inside.sum() + likely[-1] == pytest.approx(1, abs=1e-5) and rest == pytest.approx(0, abs=1e-6)
@@ -156,8 +157,20 @@ def test_word_probabilities_add_up_to_one_after_any_history():
     # Each word alone in its text, so that all have the same history.
     starts = np.arange(len(codes))
     classes, _, _ = language_model.look_up(model, codes)
-    likely = language_model.class_probabilities(model.weights, language_model.features(codes, starts))[starts, classes]
+    likely = language_model.class_probabilities(model.weights, language_model.features(codes, starts, len(model.weights) // 3))[starts, classes]
     lengths, *_, gains = language_model.decisions(model, codes, starts)
     within = np.bincount(np.repeat(starts, lengths), gains, minlength=len(codes))
     words = likely * (counts + 1) * 10 ** (within - model.log_sizes[classes])
     assert len(model.ends) - 1 - model.first_rare > 1 and words.sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_long_words_of_the_same_stretches_differ():
+    a, b = b"a" * 4096, b"b" * 4096
+    codes = [word_codes(word)[0] for word in (a + b, b + a, a + a, a + b + a, b + a + a)]
+    assert len(set(codes)) == len(codes)
+    assert (word_codes(b" " + a + b + b" x") == word_codes(a + b + b" X")).all()
+
+
+def test_tables_and_tasks_grow_with_the_corpus():
+    rows = [language_model.feature_rows(total) for total in (0, 10**6, 10**8, 10**10)]
+    assert rows == [language_model.LEAST_ROWS, 1000, 10_000, 100_000]
