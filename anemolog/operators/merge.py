@@ -54,41 +54,25 @@ def copy_order(values=None) -> F.Column:
     return F.struct(F.col("seq"), missing.alias("_missing"), *cols)
 
 
-# The merged readings in SQL, as a common table expression named ``merged``
-# over a view ``readings``. Used by tests to check the Spark jobs.
-MERGED_READINGS_CTE = """
-src AS (
-  SELECT station_id, seq, ts,
-    CASE WHEN isnan(u) THEN NULL ELSE u END AS u,
-    CASE WHEN isnan(v) THEN NULL ELSE v END AS v,
-    CASE WHEN isnan(w) THEN NULL ELSE w END AS w,
-    CASE WHEN isnan(speed_2d) THEN NULL ELSE speed_2d END AS speed_2d,
-    CASE WHEN isnan(speed_3d) THEN NULL ELSE speed_3d END AS speed_3d,
-    CASE WHEN isnan(azimuth_deg) THEN NULL ELSE azimuth_deg END AS azimuth_deg,
-    CASE WHEN isnan(elev_deg) THEN NULL ELSE elev_deg END AS elev_deg,
-    CASE WHEN isnan(press_pa) THEN NULL ELSE press_pa END AS press_pa,
-    CASE WHEN isnan(temp_c) THEN NULL ELSE temp_c END AS temp_c,
-    CASE WHEN isnan(hum_rh) THEN NULL ELSE hum_rh END AS hum_rh,
-    CASE WHEN isnan(sonic_temp_c) THEN NULL ELSE sonic_temp_c END AS sonic_temp_c,
-    CASE WHEN isnan(error_value) THEN NULL ELSE error_value END AS error_value
-  FROM readings
-),
+def merged_cte(measures: Sequence[str] = MEASURES) -> str:
+    """The merged readings in SQL, as a common table expression named ``merged`` over a view ``readings``.
+
+    Used by tests to check the Spark jobs; ``measures`` are those that the job reads.
+    """
+    clean = ", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in measures)
+    missing = " + ".join(f"({m} IS NULL)::INT" for m in measures)
+    order = ", ".join(f"{m} NULLS FIRST" for m in measures)
+    return f"""
+src AS (SELECT station_id, seq, ts, {clean} FROM readings),
 merged AS (
-  SELECT station_id, seq, ts, CAST(ts AS DATE) AS date,
-    u, v, w, speed_2d, speed_3d, azimuth_deg, elev_deg, press_pa, temp_c,
-    hum_rh, sonic_temp_c, error_value
-  FROM (
-    SELECT *, row_number() OVER (PARTITION BY station_id, ts ORDER BY seq,
-      (u IS NULL)::INT + (v IS NULL)::INT + (w IS NULL)::INT + (speed_2d IS NULL)::INT + (speed_3d IS NULL)::INT
-      + (azimuth_deg IS NULL)::INT + (elev_deg IS NULL)::INT + (press_pa IS NULL)::INT + (temp_c IS NULL)::INT
-      + (hum_rh IS NULL)::INT + (sonic_temp_c IS NULL)::INT + (error_value IS NULL)::INT,
-      u NULLS FIRST, v NULLS FIRST, w NULLS FIRST, speed_2d NULLS FIRST, speed_3d NULLS FIRST,
-      azimuth_deg NULLS FIRST, elev_deg NULLS FIRST, press_pa NULLS FIRST, temp_c NULLS FIRST,
-      hum_rh NULLS FIRST, sonic_temp_c NULLS FIRST, error_value NULLS FIRST) AS rn_
-    FROM src
-  ) WHERE rn_ = 1
+  SELECT station_id, seq, ts, CAST(ts AS DATE) AS date, {", ".join(measures)}
+  FROM (SELECT *, row_number() OVER (PARTITION BY station_id, ts ORDER BY seq, {missing}, {order}) AS rn_ FROM src)
+  WHERE rn_ = 1
 )"""
 
+
+MERGED_READINGS_CTE = merged_cte()
+
 MERGE_READINGS_SQL = "WITH" + MERGED_READINGS_CTE + """
 SELECT station_id, seq, ts, date, u, v, w, speed_2d, speed_3d, azimuth_deg,
   elev_deg, press_pa, temp_c, hum_rh, sonic_temp_c, error_value

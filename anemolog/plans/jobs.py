@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anemolog.operators import coverage, monitoring, ordering, questions, rolling, rollups, selection, stats, wind
+from anemolog.operators import coverage, episodes, monitoring, ordering, questions, rolling, rollups, selection, stats, wind
 from anemolog.operators import merge as merging
 from anemolog.operators import wind_classes
 from anemolog.schema import MEASURES, PCA_FEATURES
@@ -177,6 +177,11 @@ def sustained_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling.sustained_wind(indexed(spark, tables_dir, ["speed_3d"]))
 
 
+def strong_wind_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of a sustained wind of 10 m/s or more, with their length, peak speed and lowest pressure."""
+    return episodes.strong_wind_episodes(indexed(spark, tables_dir, ["speed_3d", "press_pa"]))
+
+
 def thermal_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling.thermal_stability(indexed(spark, tables_dir))
 
@@ -323,6 +328,35 @@ def ingest_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table).select(*READINGS_COLUMNS)
 
 
+def nightly_load(spark: SparkSession, tables_dir: str, start_date: str | None = None, end_date: str | None = None,
+                 today: str = "2024-12-01") -> DataFrame:
+    """Load the daily files of a range, or of the last three days, into a copy of the stored table; report on each file."""
+    from anemolog.sources import store
+
+    report, missing = store.load_files(spark, _scratch_table(spark, tables_dir), load_table(spark, tables_dir, "landed_files"),
+                                       load_table(spark, tables_dir, "feed_lines"), start_date, end_date, today,
+                                       store.scratch_path(spark, "quarantine"))
+    _written(missing, "missing-file-days")
+    return report
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good, rejected, stored and missing lines of every landed daily file."""
+    from anemolog.sources import store
+
+    return store.audit_load(load_table(spark, tables_dir, "landed_files"), load_table(spark, tables_dir, "feed_lines"),
+                            load_table(spark, tables_dir, "readings"))
+
+
+def invalid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sort all stored rows into a valid and a quarantine table; return the quarantined ones with their reasons."""
+    from anemolog.operators import validity
+    from anemolog.sources import store
+
+    _, invalid = validity.write_checked(load_table(spark, tables_dir, "readings"), store.scratch_path(spark, "checked-readings"))
+    return invalid.select("station_id", "source_file", "seq", "ts", "azimuth_deg", "elev_deg", "hum_rh", "error_value", "reasons")
+
+
 def delete_days(spark: SparkSession, tables_dir: str, start_date: str = "2024-10-01",
                 end_date: str = "2024-10-07") -> DataFrame:
     """Delete a day range from a copy of the stored table; one summary row."""

@@ -11,6 +11,7 @@ whole partitions through the catalog.
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,59 +91,132 @@ def new_rows(landed_files: DataFrame, feed_lines: DataFrame, loaded_at=None) ->
     )
 
 
-def apply_load(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def apply_load(stored: DataFrame, incoming: DataFrame, whole_days: bool = True) -> DataFrame:
     """The whole table after loading ``incoming`` rows (from ``new_rows``).
 
-    Every stored row of a station whose ts falls on a day with incoming rows
-    of that station is replaced, as are rows an earlier load of the same
-    lines added; other station-days stay as they were, duplicates included.
+    A file with incoming rows replaces all stored rows of its station that came from a
+    file of that name, whatever day they fall on, and with ``whole_days`` also those
+    of its own day that came from elsewhere. All other rows stay, duplicates included.
     """
-    days = incoming.select("station_id", F.col("file_date").alias("_day")).distinct()
-    seqs = incoming.select("station_id", F.col("seq").alias("_seq"))
-    kept = (
-        stored.withColumn("_day", F.to_date("ts"))
-        .join(days, ["station_id", "_day"], "left_anti")
-        .join(seqs, (stored["station_id"] == seqs["station_id"]) & (F.col("seq") == F.col("_seq")), "left_anti")
-        .drop("_day")
-    )
-    cols = [c for c in READINGS_COLUMNS]
-    return clean_measures(kept).select(*cols).unionByName(incoming.select(*cols))
+    kept = stored.join(incoming.select("station_id", "source_file").distinct(), ["station_id", "source_file"], "left_anti")
+    if whole_days:
+        days = incoming.select("station_id", F.col("file_date").alias("_day")).distinct()
+        kept = kept.withColumn("_day", F.to_date("ts")).join(days, ["station_id", "_day"], "left_anti")
+    return clean_measures(kept).select(*READINGS_COLUMNS).unionByName(incoming.select(*READINGS_COLUMNS))
 
 
-def load_days(spark: SparkSession, table: str, landed_files: DataFrame, feed_lines: DataFrame,
-              quarantine_path: str | None = None, loaded_at=None) -> DataFrame:
-    """Load landed daily files into the readings table ``table``; returns rows loaded per station and day.
+def _rewrite(spark: SparkSession, table: str, incoming: DataFrame, whole_days: bool) -> None:
+    """Load ``incoming`` rows into ``table`` and rewrite only the partitions that change.
 
-    Only the partitions that change are rewritten: the station-days with
-    incoming rows and the days incoming rows fall on. Their new content is
-    staged under the checkpoint root first (a table cannot be overwritten
-    while it is read), then written with dynamic partition overwrite.
-    Running the same load again rewrites the same content.
+    Those are the station-days that incoming rows fall on or replace. Their new content is
+    staged under the checkpoint root first (a table cannot be overwritten while it is read),
+    then written with dynamic partition overwrite.
     """
-    incoming = new_rows(landed_files, feed_lines, loaded_at).persist()
     stored = spark.table(table)
-    touched = incoming.select("station_id", F.col("file_date").alias("date")).unionByName(
-        incoming.select("station_id", F.to_date("ts").alias("date"))
-    ).distinct()
-    affected = stored.join(touched, ["station_id", "date"], "left_semi")
+    reloaded = stored.join(incoming.select("station_id", "source_file").distinct(), ["station_id", "source_file"], "left_semi")
+    touched = incoming.select("station_id", F.to_date("ts").alias("date")).unionByName(reloaded.select("station_id", "date"))
+    if whole_days:
+        touched = touched.unionByName(incoming.select("station_id", F.col("file_date").alias("date")))
+    affected = stored.join(touched.distinct(), ["station_id", "date"], "left_semi")
     affected_days = affected.select("station_id", "date").distinct()
-    affected = affected.drop("date")
-    content = as_table_rows(apply_load(affected, incoming))
+    content = as_table_rows(apply_load(affected.drop("date"), incoming, whole_days))
     staging = scratch_path(spark, "load-staging")
     content.repartition(*PARTITION_COLUMNS).sortWithinPartitions("ts", "seq").write.parquet(staging)
-    staged = spark.read.schema(spark.table(table).schema).parquet(staging)
+    staged = spark.read.schema(stored.schema).parquet(staging)
     # An overwrite leaves partitions alone that get no rows; those that lost all of theirs are dropped.
     emptied = affected_days.join(staged.select("station_id", "date").distinct(), ["station_id", "date"], "left_anti").collect()
     with dynamic_overwrite(spark):
         staged.select(*TABLE_COLUMNS).write.mode("overwrite").insertInto(table)
     if emptied:
         drop_station_days(spark, table, spark.createDataFrame(emptied, affected_days.schema))
-    if quarantine_path is not None:
-        rejected = landed.rejected_lines(landed_files, feed_lines)
+
+
+def _quarantine(spark: SparkSession, rejected: DataFrame, path: str | None) -> None:
+    """Keep rejected lines by file, so that a reload replaces those of its files."""
+    if path is not None:
         with dynamic_overwrite(spark):
-            rejected.write.mode("overwrite").partitionBy("file_id").parquet(quarantine_path)
-    report = incoming.groupBy("station_id", F.col("file_date").alias("day")).agg(F.count(F.lit(1)).alias("rows_loaded"))
-    return report
+            rejected.write.mode("overwrite").partitionBy("file_id").parquet(path)
+
+
+def load_days(spark: SparkSession, table: str, landed_files: DataFrame, feed_lines: DataFrame,
+              quarantine_path: str | None = None, loaded_at=None) -> DataFrame:
+    """Load landed daily files into the readings table ``table``; returns rows loaded per station and day.
+
+    Running the same load again rewrites the same content.
+    """
+    incoming = new_rows(landed_files, feed_lines, loaded_at).persist()
+    _rewrite(spark, table, incoming, whole_days=True)
+    _quarantine(spark, landed.rejected_lines(landed_files, feed_lines), quarantine_path)
+    return incoming.groupBy("station_id", F.col("file_date").alias("day")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+
+
+def load_range(start=None, end=None, today=None, days: int = 3) -> tuple[dt.date, dt.date]:
+    """First and last day to load: a chosen range, a chosen day, or the last ``days`` up to today."""
+    if start is not None:
+        return check_range(start, start if end is None else end)
+    if end is not None:
+        raise ValueError("an end without a start")
+    last = dt.date.fromisoformat(str(today)) if today is not None else dt.date.today()
+    return last - dt.timedelta(days=days - 1), last
+
+
+def load_files(spark: SparkSession, table: str, landed_files: DataFrame, feed_lines: DataFrame, start=None, end=None,
+               today=None, quarantine_path: str | None = None, loaded_at=None) -> tuple[DataFrame, DataFrame]:
+    """Bring ``table`` up to date with the daily files of a range of days (see ``load_range``), file by file.
+
+    A file with good lines replaces the rows that came from a file of its name, and nothing else:
+    what the file before it logged past midnight stays. Returns two tables. The first has one row per
+    file of the range with the rows it replaced, loaded and had rejected; the second the days of the
+    range for which a station with files has none. Running the load again replaces as many rows as it loads.
+    """
+    a, b = load_range(start, end, today)
+    files = landed.daily_files(landed_files).where(F.col("file_date").between(F.lit(a), F.lit(b)))
+    ids = files.select("file_id")
+    lines = feed_lines.join(ids, "file_id", "left_semi")
+    chosen = landed_files.join(ids, "file_id", "left_semi")
+    rows = new_rows(chosen, lines, loaded_at)
+    path = scratch_path(spark, "incoming")
+    rows.write.parquet(path)
+    incoming = spark.read.schema(rows.schema).parquet(path)
+    rejected = landed.rejected_lines(chosen, lines)
+    name = ["station_id", "source_file"]
+    loaded = incoming.groupBy(*name).agg(F.count(F.lit(1)).alias("loaded_rows"))
+    replaced = spark.table(table).join(loaded, name, "left_semi").groupBy(*name).agg(F.count(F.lit(1)).alias("replaced_rows"))
+    counts = ["replaced_rows", "loaded_rows", "rejected_lines"]
+    report = files.withColumnRenamed("name", "source_file").join(loaded, name, "left").join(replaced, name, "left").join(
+        rejected.groupBy("file_id").agg(F.count(F.lit(1)).alias("rejected_lines")), "file_id", "left").select(
+        "file_id", "station_id", "file_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    report_path = scratch_path(spark, "load-report")
+    report.write.parquet(report_path)  # before the stored rows change
+    _rewrite(spark, table, incoming, whole_days=False)
+    _quarantine(spark, rejected, quarantine_path)
+    return spark.read.schema(report.schema).parquet(report_path), missing_file_days(files, landed_files, a, b)
+
+
+def missing_file_days(files: DataFrame, landed_files: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Days from ``first`` to ``last`` without one of ``files`` (from ``daily_files``), for each station with any landed file."""
+    days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
+    return landed_files.select("station_id").distinct().select("station_id", days).join(
+        files.select("station_id", F.col("file_date").alias("day")), ["station_id", "day"], "left_anti")
+
+
+def audit_load(landed_files: DataFrame, feed_lines: DataFrame, readings: DataFrame) -> DataFrame:
+    """Check for each landed daily file how many of its good lines ``readings`` holds.
+
+    A line is stored if its station has a row of its time, whatever the row's measures. Each
+    line counts once, however many rows match it: the times of stored rows are made unique first.
+    """
+    lines = landed.classified_lines(landed_files, feed_lines).select(
+        "file_id", "station_id", "ts", F.to_date("ts").alias("date"), F.col("reason").isNull().alias("good"))
+    # Where the readings are partitioned by date, the join reads only the days that have lines.
+    times = readings if "date" in readings.columns else readings.withColumn("date", F.to_date("ts"))
+    times = times.select("station_id", "date", "ts").distinct().withColumn("stored", F.lit(True))
+    counts = lines.join(times, ["station_id", "date", "ts"], "left").groupBy("file_id").agg(
+        F.count_if("good").alias("good_lines"), F.count_if(~F.col("good")).alias("rejected_lines"),
+        F.count_if(F.col("good") & F.col("stored").isNotNull()).alias("stored_lines"))
+    named = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("good_lines", "rejected_lines", "stored_lines")]
+    return landed.daily_files(landed_files).join(counts, "file_id", "left").select("file_id", "station_id", "file_date", *named).withColumn(
+        "missing_lines", F.col("good_lines") - F.col("stored_lines"))
 
 
 def delete_days(spark: SparkSession, table: str, start, end) -> DataFrame:
@@ -237,6 +311,7 @@ days AS (SELECT DISTINCT station_id, file_date FROM incoming),
 kept AS (
   SELECT station_id, source_file, seq, ts, loaded_at, """ + _NAN_FREE + """ FROM readings r
   WHERE NOT EXISTS (SELECT 1 FROM days d WHERE d.station_id = r.station_id AND d.file_date = CAST(r.ts AS DATE))
+    AND NOT EXISTS (SELECT 1 FROM incoming i WHERE i.station_id = r.station_id AND i.source_file = r.source_file)
 )
 SELECT * FROM kept
 UNION ALL
@@ -253,3 +328,25 @@ SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us(ts) % 1000000 <>
     THEN '.' || lpad(CAST(epoch_us(ts) % 1000000 AS VARCHAR), 6, '0') ELSE '' END AS t_now, """ + _NAN_FREE + """
 FROM readings
 WHERE station_id = 'stn_roofmast_a' AND CAST(ts AS DATE) BETWEEN DATE '2024-10-01' AND DATE '2024-10-31'"""
+
+LOAD_AUDIT_SQL = "WITH" + landed.CLASSIFIED_LINES_CTE + """,
+checked AS (
+  SELECT file_id, reason IS NULL AS good,
+    EXISTS (SELECT 1 FROM readings r WHERE r.station_id = c.station_id AND r.ts = c.ts) AS stored FROM classified c),
+counts AS (
+  SELECT file_id, count(*) FILTER (good) AS good, count(*) FILTER (NOT good) AS bad, count(*) FILTER (good AND stored) AS held
+  FROM checked GROUP BY file_id)
+SELECT file_id, station_id, file_date, coalesce(good, 0) AS good_lines, coalesce(bad, 0) AS rejected_lines,
+  coalesce(held, 0) AS stored_lines, coalesce(good - held, 0) AS missing_lines
+FROM files LEFT JOIN counts USING (file_id) WHERE file_date IS NOT NULL"""
+
+# The report of a load of the three days up to 1 December 2024.
+NIGHTLY_LOAD_SQL = "WITH" + landed.CLASSIFIED_LINES_CTE + """,
+f AS (
+  SELECT *, strftime(file_date, '%Y_%m_%d') || '_weather_station_data.csv' AS name FROM files
+  WHERE file_date BETWEEN DATE '2024-11-29' AND DATE '2024-12-01'),
+counts AS (SELECT file_id, count(*) FILTER (reason IS NULL) AS good, count(reason) AS bad FROM classified GROUP BY file_id),
+old AS (SELECT station_id, source_file AS name, count(*) AS n FROM readings GROUP BY ALL)
+SELECT file_id, f.station_id, file_date, CASE WHEN good > 0 THEN coalesce(n, 0) ELSE 0 END AS replaced_rows,
+  coalesce(good, 0) AS loaded_rows, coalesce(bad, 0) AS rejected_lines
+FROM f LEFT JOIN counts USING (file_id) LEFT JOIN old ON old.station_id = f.station_id AND old.name = f.name"""
