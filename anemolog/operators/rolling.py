@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from anemolog.functions.numeric import micros_of
 from anemolog.functions.units import mph
-from anemolog.operators.merge import MERGED_READINGS_CTE
+from anemolog.operators.merge import MERGED_READINGS_CTE, merged_cte
 
 KEYS = ("station_id",)
 
@@ -229,7 +229,7 @@ SELECT station_id, ts, seq, max(speed_2d * 2.23694) OVER (PARTITION BY station_i
   RANGE BETWEEN 179999999 PRECEDING AND CURRENT ROW) AS gust_mph
 FROM merged"""
 
-GUSTINESS_SQL = "WITH" + MERGED_READINGS_CTE + f"""
+GUSTINESS_SQL = "WITH" + merged_cte(["speed_3d"]) + f"""
 SELECT station_id, ts, seq,
   CASE WHEN count(speed_3d) OVER {_frame(10)} = 10 THEN stddev_samp(speed_3d) OVER {_frame(10)} END AS gustiness
 FROM merged"""
@@ -259,14 +259,14 @@ GUST_FACTOR_SQL = "WITH" + MERGED_READINGS_CTE + _PEAK_SQL.format(
     out="max_gust_factor",
 )
 
-THERMAL_STABILITY_SQL = "WITH" + MERGED_READINGS_CTE + f""",
+THERMAL_STABILITY_SQL = "WITH" + merged_cte(["temp_c", "w"]) + f""",
 d AS (SELECT station_id, ts, seq, w, temp_c - lag(temp_c) OVER ({_W}) AS dt FROM merged),
 g AS (SELECT station_id, w, CASE WHEN count(dt) OVER {_frame(10)} = 10 THEN avg(dt) OVER {_frame(10)} END AS gradient FROM d)
 SELECT station_id, count(*) FILTER (WHERE gradient IS NOT NULL AND w IS NOT NULL) AS n_pairs,
   regr_sxy(w, gradient) / nullif(sqrt(regr_sxx(w, gradient) * regr_syy(w, gradient)), 0) AS stability_corr
 FROM g GROUP BY station_id"""
 
-WIND_SHEAR_SQL = "WITH" + MERGED_READINGS_CTE + f""",
+WIND_SHEAR_SQL = "WITH" + merged_cte(["u", "v", "elev_deg"]) + f""",
 d AS (SELECT station_id, elev_deg, u - lag(u) OVER ({_W}) AS du, v - lag(v) OVER ({_W}) AS dv FROM merged),
 s AS (SELECT *, sqrt(du * du + dv * dv) / nullif(abs(elev_deg), 0) AS shear FROM d)
 SELECT station_id, avg(shear) AS mean_shear, count(shear) AS defined_rows,

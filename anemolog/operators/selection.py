@@ -11,7 +11,7 @@ from anemolog.functions.numeric import micros_of, rint_to
 from anemolog.functions.units import (
     c_to_f, compass_point, dew_point_linear, dew_point_magnus, flow_bearing, flow_vector, hpa, mph,
 )
-from anemolog.operators.merge import MERGED_READINGS_CTE
+from anemolog.operators.merge import MERGED_READINGS_CTE, merged_cte
 from anemolog.schema import MEASURES, PCA_BASE, PHYSICAL
 
 
@@ -182,14 +182,14 @@ WHERE u IS NOT NULL AND v IS NOT NULL AND w IS NOT NULL AND speed_2d IS NOT NULL
   AND elev_deg IS NOT NULL AND press_pa IS NOT NULL AND temp_c IS NOT NULL AND hum_rh IS NOT NULL
   AND sonic_temp_c IS NOT NULL"""
 
-DISPLAY_READINGS_SQL = "WITH" + MERGED_READINGS_CTE + """
+DISPLAY_READINGS_SQL = "WITH" + merged_cte(["press_pa", "temp_c", "hum_rh", "speed_3d"]) + """
 SELECT station_id, ts, round_even(press_pa * 100, 0) / 100 AS press_pa,
   round_even((temp_c * 9.0 / 5.0 + 32.0) * 100, 0) / 100 AS temp_f,
   round_even(hum_rh * 100, 0) / 100 AS hum_rh,
   round_even(speed_3d * 2.23694 * 100, 0) / 100 AS speed_3d_mph
 FROM merged"""
 
-SCATTER_POINTS_SQL = "WITH" + MERGED_READINGS_CTE + """
+SCATTER_POINTS_SQL = "WITH" + merged_cte(["temp_c", "speed_2d", "hum_rh"]) + """
 SELECT station_id, ts, temp_c AS x, speed_2d AS y, hum_rh AS colour FROM merged"""
 
 _DEW_MAGNUS_SQL = """(237.7 * (17.27 * temp_c / (237.7 + temp_c) + ln(hum_rh / 100.0))

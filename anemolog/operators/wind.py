@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from anemolog.functions.numeric import circular_mean, floor_time, micros_of
 from anemolog.functions.units import compass_point, mph
-from anemolog.operators.merge import MERGED_READINGS_CTE
+from anemolog.operators.merge import MERGED_READINGS_CTE, merged_cte
 from anemolog.schema import SECTORS_16
 
 KEYS = ["station_id"]
@@ -143,7 +143,7 @@ def dominant_direction(merged: DataFrame, stations: DataFrame) -> DataFrame:
 # the Spark jobs on small tables.
 _LABELS_16 = "['N', 'NNE', 'NE', 'ENE', 'E', 'ESE', 'SE', 'SSE', 'S', 'SSW', 'SW', 'WSW', 'W', 'WNW', 'NW', 'NNW']"
 
-WIND_ROSE_SQL = "WITH" + MERGED_READINGS_CTE + """,
+WIND_ROSE_SQL = "WITH" + merged_cte(["speed_2d", "azimuth_deg"]) + """,
 tops AS (SELECT station_id, max(speed_2d * 2.23694) AS m FROM merged GROUP BY station_id HAVING count(*) >= 10 AND max(speed_2d * 2.23694) > 0),
 binned AS (
   SELECT x.station_id,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anemolog.operators import coverage, episodes, monitoring, ordering, questions, rolling, rollups, selection, stats, wind
 from anemolog.operators import merge as merging
 from anemolog.operators import wind_classes
-from anemolog.schema import MEASURES, PCA_FEATURES
+from anemolog.schema import CLASSIFIER_MEASURES, MEASURES, PCA_FEATURES
 from anemolog.sources.tables import load_readings, load_stations, load_table
 
 
@@ -94,7 +94,7 @@ def filter_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection.error_rows(merged(spark, tables_dir))
+    return selection.error_rows(merged(spark, tables_dir, ["error_value"]))
 
 
 def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,11 +102,11 @@ def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def display_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection.display_readings(merged(spark, tables_dir))
+    return selection.display_readings(merged(spark, tables_dir, ["press_pa", "temp_c", "hum_rh", "speed_3d"]))
 
 
 def scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection.scatter_points(merged(spark, tables_dir))
+    return selection.scatter_points(merged(spark, tables_dir, ["temp_c", "speed_2d", "hum_rh"]))
 
 
 def derived_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def last_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ordering.current_conditions(merged(spark, tables_dir))
+    return ordering.current_conditions(merged(spark, tables_dir, ["temp_c", "press_pa", "hum_rh", "speed_3d", "azimuth_deg"]))
 
 
 # Ordering and thinning ------------------------------------------------------
@@ -137,22 +137,22 @@ def every_nth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evenly_spaced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ordering.evenly_spaced(indexed(spark, tables_dir)).select(
+    return ordering.evenly_spaced(indexed(spark, tables_dir, ["speed_3d", "azimuth_deg"])).select(
         "station_id", "i", "pos", "ts", "seq", "speed_3d", "azimuth_deg"
     )
 
 
 def environment_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection.environment_series(indexed(spark, tables_dir))
+    return selection.environment_series(indexed(spark, tables_dir, ["temp_c", "sonic_temp_c", "hum_rh", "press_pa"]))
 
 
 def wind_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gusts = rolling.rolling_gust(merged(spark, tables_dir))
+    gusts = rolling.rolling_gust(merged(spark, tables_dir, ["speed_2d", "speed_3d", "u", "v", "w"]))
     return selection.wind_series(ordering.index_by_time(gusts))
 
 
 def wind_arrows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection.wind_arrows(ordering.downsample_to(indexed(spark, tables_dir), 200))
+    return selection.wind_arrows(ordering.downsample_to(indexed(spark, tables_dir, ["speed_2d", "azimuth_deg"]), 200))
 
 
 # Rolling indicators ---------------------------------------------------------
@@ -162,7 +162,7 @@ def rolling_gust(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gustiness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling.gustiness(indexed(spark, tables_dir)).select("station_id", "ts", "seq", "gustiness")
+    return rolling.gustiness(indexed(spark, tables_dir, ["speed_3d"])).select("station_id", "ts", "seq", "gustiness")
 
 
 def direction_variability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,11 +183,11 @@ def strong_wind_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def thermal_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling.thermal_stability(indexed(spark, tables_dir))
+    return rolling.thermal_stability(indexed(spark, tables_dir, ["temp_c", "w"]))
 
 
 def wind_shear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling.wind_shear(indexed(spark, tables_dir))
+    return rolling.wind_shear(indexed(spark, tables_dir, ["u", "v", "elev_deg"]))
 
 
 def gust_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Statistics -----------------------------------------------------------------
 
 def describe_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.describe_wind(merged(spark, tables_dir))
+    return stats.describe_wind(merged(spark, tables_dir, ["speed_2d", "speed_3d", "azimuth_deg", "w"]))
 
 
 def quadrant_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,14 +215,14 @@ def correlation_matrix(spark: SparkSession, tables_dir: str, created_at: str = "
     """Correlations per station, also published as one result document each, rounded to 4 decimals."""
     from anemolog.sources import results
 
-    matrix = _written(stats.correlation_matrix(merged(spark, tables_dir)), "correlations")
+    matrix = _written(stats.correlation_matrix(merged(spark, tables_dir, stats.CORRELATION_VARIABLES)), "correlations")
     _written(results.publish(load_table(spark, tables_dir, "analysis_results"),
                              results.correlation_documents(matrix, created_at)), "analysis-results")
     return matrix
 
 
 def wind_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.wind_extremes(merged(spark, tables_dir))
+    return stats.wind_extremes(merged(spark, tables_dir, ["speed_3d", "w"]))
 
 
 def ks_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,13 +230,13 @@ def ks_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def speed_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.speed_quantiles(merged(spark, tables_dir))
+    return stats.speed_quantiles(merged(spark, tables_dir, ["speed_3d"]))
 
 
 # Wind -------------------------------------------------------------------------
 
 def wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wind.wind_rose(merged(spark, tables_dir))
+    return wind.wind_rose(merged(spark, tables_dir, ["speed_2d", "azimuth_deg"]))
 
 
 def wind_rose_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,7 +275,7 @@ def stale_alerts(spark: SparkSession, tables_dir: str, start: str = "2024-11-20
 
 
 def sampling_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monitoring.sampling_rate(merged(spark, tables_dir), load_stations(spark, tables_dir))
+    return monitoring.sampling_rate(merged(spark, tables_dir, []), load_stations(spark, tables_dir))
 
 
 def stalled_feeds(spark: SparkSession, tables_dir: str, as_of: str = "2024-12-01 12:00:00") -> DataFrame:
@@ -450,32 +450,32 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_high_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import features
 
-    return features.label_high_wind(merged(spark, tables_dir))
+    return features.label_high_wind(merged(spark, tables_dir, ["speed_3d"]))
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import features
 
-    return features.holdout_split(merged(spark, tables_dir).select("station_id", "ts")).select("station_id", "ts", "is_test")
+    return features.holdout_split(merged(spark, tables_dir, []).select("station_id", "ts")).select("station_id", "ts", "is_test")
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import features
 
-    return features.chronological_split(indexed(spark, tables_dir)).select("station_id", "ts", "is_test")
+    return features.chronological_split(indexed(spark, tables_dir, [])).select("station_id", "ts", "is_test")
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import features
 
-    labelled = merged(spark, tables_dir).select("station_id", "ts", features.high_wind_label(5.0).alias("label"))
+    labelled = merged(spark, tables_dir, ["speed_3d"]).select("station_id", "ts", features.high_wind_label(5.0).alias("label"))
     return features.stratified_folds(labelled).select("station_id", "ts", "label", "fold")
 
 
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import features
 
-    split = features.chronological_split(indexed(spark, tables_dir))
+    split = features.chronological_split(indexed(spark, tables_dir, ["speed_3d"]))
     train = split.where(~split["is_test"]).select("station_id", "ts", features.high_wind_label(5.0).alias("label"))
     return features.balanced_weights(train).select("station_id", "ts", "label", "weight")
 
@@ -487,7 +487,7 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     from anemolog.operators.ml import metrics
 
-    scored = metrics.stand_in_scores(merged(spark, tables_dir))
+    scored = metrics.stand_in_scores(merged(spark, tables_dir, ["speed_2d", "speed_3d"]))
     return metrics.classification_report(
         scored.withColumn("prediction", F.when(F.col("score") >= 5.0, 1.0).otherwise(0.0)))
 
@@ -495,13 +495,13 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import metrics
 
-    return metrics.roc_curve(metrics.stand_in_scores(merged(spark, tables_dir)))
+    return metrics.roc_curve(metrics.stand_in_scores(merged(spark, tables_dir, ["speed_2d", "speed_3d"])))
 
 
 def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import metrics
 
-    return metrics.pr_curve(metrics.stand_in_scores(merged(spark, tables_dir)))
+    return metrics.pr_curve(metrics.stand_in_scores(merged(spark, tables_dir, ["speed_2d", "speed_3d"])))
 
 
 # Classifiers and forecasting -------------------------------------------------------
@@ -509,37 +509,37 @@ def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import models
 
-    return models.fit_model(merged(spark, tables_dir), "LR")
+    return models.fit_model(merged(spark, tables_dir, CLASSIFIER_MEASURES), "LR")
 
 
 def fit_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import models
 
-    return models.fit_model(merged(spark, tables_dir), "DT")
+    return models.fit_model(merged(spark, tables_dir, CLASSIFIER_MEASURES), "DT")
 
 
 def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import models
 
-    return models.fit_model(merged(spark, tables_dir), "RF")
+    return models.fit_model(merged(spark, tables_dir, CLASSIFIER_MEASURES), "RF")
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import models
 
-    return models.cross_validate(models.prepared_rows(merged(spark, tables_dir), 5.0))
+    return models.cross_validate(models.prepared_rows(merged(spark, tables_dir, CLASSIFIER_MEASURES), 5.0))
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import models
 
-    return models.threshold_sweep(merged(spark, tables_dir))
+    return models.threshold_sweep(merged(spark, tables_dir, CLASSIFIER_MEASURES))
 
 
 def predicted_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.operators.ml import models
 
-    return models.predicted_events(merged(spark, tables_dir))
+    return models.predicted_events(merged(spark, tables_dir, CLASSIFIER_MEASURES))
 
 
 def temporal_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -579,7 +579,7 @@ def inventory_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def environment_report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The printed report's environment series: every reading, rule-of-thumb dew point, pressure in hPa."""
-    return selection.environment_series(indexed(spark, tables_dir), report=True)
+    return selection.environment_series(indexed(spark, tables_dir, ["temp_c", "hum_rh", "press_pa"]), report=True)
 
 
 def missing_days_in_month(spark: SparkSession, tables_dir: str, month: str = "2024-11") -> DataFrame:

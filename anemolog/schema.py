@@ -23,6 +23,8 @@ PCA_FEATURES = PCA_BASE + ["hour", "day"]
 
 # Features of the high-wind classifiers.
 CLASSIFIER_FEATURES = ["press_pa", "elev_deg", "day", "temp_c", "hum_rh"]
+# The measures they and their label come from.
+CLASSIFIER_MEASURES = ["press_pa", "elev_deg", "temp_c", "hum_rh", "speed_3d"]
 
 # Header of a daily file, as the station loggers write it.
 CSV_HEADER = [
