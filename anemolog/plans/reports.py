@@ -2,9 +2,9 @@
 
 Each run computes its tables with the operators, publishes the documents
 a dashboard reads (one current document per station and type) and returns
-a per-station summary. Documents hold every curve point and every predicted
-reading. Predictions come in numbered parts of bounded length, one for each
-block of a station's positions; a curve's length grows with its distinct scores.
+a per-station summary. Curves and predicted readings come whole, in numbered
+parts of bounded length: one for each block of a curve's points, or of a
+station's positions.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from anemolog.operators import rolling, stats
 from anemolog.operators.ml import metrics, models, pca
 from anemolog.operators.ordering import index_by_time, with_positions
 from anemolog.plans import jobs
-from anemolog.schema import PCA_FEATURES
+from anemolog.schema import CLASSIFIER_MEASURES, PCA_FEATURES
 from anemolog.sources import results
 from anemolog.sources.store import scratch_path
 from anemolog.sources.tables import load_table
@@ -26,6 +26,8 @@ from anemolog.sources.tables import load_table
 KEYS = ["station_id"]
 # Positions of a station that one part of its predictions covers: some 8 MB of JSON at most.
 PART_POSITIONS = 1 << 16
+# Points that one part of a curve holds at most.
+PART_POINTS = 1 << 16
 
 
 def pca_documents(comps: DataFrame, created_at) -> DataFrame:
@@ -75,8 +77,14 @@ def eda_report(spark: SparkSession, tables_dir: str, created_at=None) -> DataFra
         F.col("std").alias("speed_3d_std"))
     first_pc = pca.pca_variance(comps).where(F.col("component") == 1).select(*KEYS, F.col("variance_ratio").alias(
         "pc1_variance_ratio"))
+    quadrants = stats.quadrant_stats(merged).groupBy(*KEYS).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("quadrant", "mean")))).alias("quadrant_mean_speed"))
+    rolled = rolling.gustiness(indexed).groupBy(*KEYS).agg(F.avg("gustiness").alias("mean_gustiness")).join(
+        rolling.direction_variability(indexed).groupBy(*KEYS).agg(F.avg("dir_std").alias("mean_direction_variability")), KEYS)
     summary = (
         described
+        .join(quadrants, KEYS, "left")
+        .join(rolled, KEYS, "left")
         .join(stats.wind_extremes(merged), KEYS, "left")
         .join(stats.ks_normal(merged).select(*KEYS, F.col("statistic").alias("ks_statistic"),
                                              F.col("p_value").alias("ks_p_value")), KEYS, "left")
@@ -90,12 +98,12 @@ def eda_report(spark: SparkSession, tables_dir: str, created_at=None) -> DataFra
     return summary.join(counts, KEYS, "left")
 
 
-def publish_results(spark: SparkSession, tables_dir: str, created_at=None) -> DataFrame:
-    """Publish each station's correlation and PCA documents; return the whole results table after it."""
+def publish_results(spark: SparkSession, tables_dir: str, created_at=None, threshold: float = 5.0) -> DataFrame:
+    """Publish each station's correlations, components, curves and predictions; return the whole results table after it."""
     created_at = created_at or dt.datetime(2024, 12, 2)
     merged = jobs.merged(spark, tables_dir)
     docs = results.correlation_documents(stats.correlation_matrix(merged), created_at).unionByName(
-        pca_documents(pca.pca(merged)[1], created_at))
+        pca_documents(pca.pca(merged)[1], created_at)).unionByName(_evaluated(spark, merged, threshold, created_at)[2])
     return _write_results(spark, results.publish(load_table(spark, tables_dir, "analysis_results"), docs))
 
 
@@ -107,8 +115,12 @@ def write_events(spark: SparkSession, predicted: DataFrame) -> DataFrame:
     return spark.read.schema(events.schema).parquet(path)
 
 
-def prediction_documents(predictions: DataFrame, threshold: float) -> DataFrame:
-    """Predicted events per station in numbered parts; ``first`` counts a model's events in earlier parts."""
+def prediction_documents(predictions: DataFrame, threshold: float, speeds: DataFrame) -> DataFrame:
+    """Predicted events per station in numbered parts; ``first`` counts a model's events in earlier parts.
+
+    ``speeds`` has the measured speed at every position of a station. Those of a part's
+    positions go with it, from ``actual_first`` on.
+    """
     keys = [*KEYS, "part", "model"]
     placed = predictions.withColumn("part", F.floor(F.col("idx") / F.lit(PART_POSITIONS)))
     earlier = Window.partitionBy(*KEYS, "model").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -125,39 +137,64 @@ def prediction_documents(predictions: DataFrame, threshold: float) -> DataFrame:
     lists = [F.struct(F.col(f"{m}.first").alias("first"), values(m, "idx", "bigint").alias("indices"),
                       values(m, "speed_3d", "double").alias("speeds"), values(m, "t", "string").alias("times")).alias(f"{m}_predictions")
              for m in models.MODELS]
-    return parts.select(*KEYS, F.lit("ml_results").alias("collection"), F.lit("ml_prediction_data").alias("type"),
-                        F.to_json(F.struct("part", F.lit(threshold).alias("threshold"), *lists)).alias("data"))
+    actual = speeds.groupBy(*KEYS, F.floor(F.col("idx") / F.lit(PART_POSITIONS)).alias("part")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("idx", "speed_3d"))), lambda x: x["speed_3d"]).alias("actual_speed"))
+    start = (F.col("part") * PART_POSITIONS).alias("actual_first")
+    return parts.join(actual, [*KEYS, "part"], "left").select(
+        *KEYS, F.lit("ml_results").alias("collection"), F.lit("ml_prediction_data").alias("type"),
+        F.to_json(F.struct("part", F.lit(threshold).alias("threshold"), start, "actual_speed", *lists)).alias("data"))
+
+
+def _curve_parts(points: DataFrame, name: str, x: str, y: str, area: str, score: str) -> DataFrame:
+    """Each station's curve of each model in numbered parts, one row for each."""
+    keys = [*KEYS, "model", "part"]
+    parts = points.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("point", x, y))).alias("_p"), F.first(area).alias("_area"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*KEYS, "model").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.withColumn("first", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
+        *KEYS, "part", F.concat("model", F.lit(f"_{name}")).alias("curve"),
+        F.to_json(F.struct("first", F.transform("_p", lambda p: p[x]).alias(x), F.transform("_p", lambda p: p[y]).alias(y),
+                           F.col("_area").alias(score))).alias("json"))
 
 
-def ml_documents(scored: DataFrame, predictions: DataFrame, created_at, threshold: float) -> DataFrame:
-    """Curve and prediction documents per station from scored test rows and all-row predictions."""
-    s = scored.withColumnRenamed("probability", "score")
+def curve_documents(scored: DataFrame) -> DataFrame:
+    """ROC and precision-recall curves of each station's models in numbered parts.
+
+    Points of a ROC curve on the straight line between their neighbours are left out, which
+    changes neither the line nor the area. Each part keeps its first and last point.
+    """
     keys = [*KEYS, "model"]
-    roc = metrics.roc_curve(s, keys)
-    pr = metrics.pr_curve(s, keys)
-    roc_doc = roc.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("point", "fpr", "tpr"))).alias("_p"),
-                                     F.first("auc").alias("auc")).select(
-        *keys, F.struct(F.transform("_p", lambda x: x["fpr"]).alias("fpr"), F.transform("_p", lambda x: x["tpr"]).alias(
-            "tpr"), F.col("auc").alias("auc_score")).alias("roc"))
-    pr_doc = pr.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("point", "precision", "recall"))).alias("_p"),
-                                   F.first("ap").alias("ap")).select(
-        *keys, F.struct(F.transform("_p", lambda x: x["precision"]).alias("precision"),
-                        F.transform("_p", lambda x: x["recall"]).alias("recall"), F.col("ap").alias("ap_score")).alias("pr"))
-    # One type for both kinds of curve; fields that are null are left out of the JSON.
-    fields = [("roc", c) for c in ("fpr", "tpr", "auc_score")] + [("pr", c) for c in ("precision", "recall", "ap_score")]
-
-    def only(kind: str):
-        return F.struct(*[(F.col(f"{k}.{c}") if k == kind else F.when(F.lit(False), F.col(f"{k}.{c}"))).alias(c) for k, c in fields])
-
-    curves = roc_doc.join(pr_doc, keys).groupBy(*KEYS).agg(F.map_from_entries(F.flatten(F.collect_list(F.array(
-        F.struct(F.concat("model", F.lit("_ROC")).alias("k"), only("roc").alias("v")),
-        F.struct(F.concat("model", F.lit("_PR")).alias("k"), only("pr").alias("v")),
-    )))).alias("_m"))
-    plot_docs = curves.select(*KEYS, F.lit("ml_results").alias("collection"), F.lit("ml_plot_data").alias("type"),
-                              F.to_json("_m").alias("data"))
-    pred_docs = prediction_documents(predictions, threshold)
-    stamp = F.lit(str(created_at)).cast("timestamp_ntz")
-    return plot_docs.withColumn("created_at", stamp).unionByName(pred_docs.withColumn("created_at", stamp))
+    part = F.floor(F.col("point") / F.lit(PART_POINTS)).alias("part")
+    in_part = Window.partitionBy(*keys, "part").orderBy("point")
+    roc = metrics.roc_curve(scored, keys).select("*", part)
+    sides = {f"_{c}_{side}": F.abs(F.col(c) - f(c).over(in_part)) for c in ("fpr", "tpr") for side, f in (("in", F.lag), ("out", F.lead))}
+    # Straight on: the steps before and after both go up, or both go right.
+    straight = ((F.col("_fpr_in") == 0) & (F.col("_fpr_out") == 0)) | ((F.col("_tpr_in") == 0) & (F.col("_tpr_out") == 0))
+    roc = roc.withColumns(sides).where(~F.coalesce(straight, F.lit(False)))
+    pr = metrics.pr_curve(scored, keys).select("*", part)
+    curves = _curve_parts(roc, "ROC", "fpr", "tpr", "auc", "auc_score").unionByName(
+        _curve_parts(pr, "PR", "recall", "precision", "ap", "ap_score"))
+    body = F.array_join(F.array_sort(F.collect_list(F.concat(F.lit('"'), "curve", F.lit('":'), "json"))), ",")
+    return curves.groupBy(*KEYS, "part").agg(body.alias("_curves")).select(
+        *KEYS, F.lit("ml_results").alias("collection"), F.lit("ml_plot_data").alias("type"),
+        F.concat(F.lit('{"part":'), F.col("part").cast("string"), F.lit(","), "_curves", F.lit("}")).alias("data"))
+
+
+def ml_documents(scored: DataFrame, predictions: DataFrame, speeds: DataFrame, created_at, threshold: float) -> DataFrame:
+    """Curve and prediction documents per station from scored test rows and all-row predictions."""
+    docs = curve_documents(scored.withColumnRenamed("probability", "score")).unionByName(
+        prediction_documents(predictions, threshold, speeds))
+    return docs.withColumn("created_at", F.lit(str(created_at)).cast("timestamp_ntz"))
+
+
+def _evaluated(spark: SparkSession, merged: DataFrame, threshold: float, created_at) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Scored test rows of the three classifiers, their predicted events on all rows, and the documents of both."""
+    rows = models.prepared_rows(merged, threshold)
+    every = models.holdout_predictions(rows, score_all=True)
+    scored = every.where(F.col("is_test")).drop("is_test")
+    positions = with_positions(rows.withColumn("date", F.to_date("ts")), KEYS).select(*KEYS, "ts", "idx", "speed_3d")
+    predicted = write_events(spark, every.where(F.col("prediction") == 1.0).join(positions, [*KEYS, "ts"]))
+    return scored, predicted, ml_documents(scored, predicted, positions, created_at, threshold)
 
 
 def ml_evaluate(spark: SparkSession, tables_dir: str, threshold: float = 5.0, created_at=None,
@@ -169,13 +206,8 @@ def ml_evaluate(spark: SparkSession, tables_dir: str, threshold: float = 5.0, cr
     ``sweep``) the cross-validated AUC at every threshold as a map.
     """
     created_at = created_at or dt.datetime(2024, 12, 2)
-    merged = jobs.merged(spark, tables_dir)
-    rows = models.prepared_rows(merged, threshold)
-    every = models.holdout_predictions(rows, score_all=True)
-    scored = every.where(F.col("is_test")).drop("is_test")
-    positions = with_positions(rows.withColumn("date", F.to_date("ts")), KEYS).select(*KEYS, "ts", "idx", "speed_3d")
-    predicted = write_events(spark, every.where(F.col("prediction") == 1.0).join(positions, [*KEYS, "ts"]))
-    docs = ml_documents(scored, predicted, created_at, threshold)
+    merged = jobs.merged(spark, tables_dir, CLASSIFIER_MEASURES)
+    scored, predicted, docs = _evaluated(spark, merged, threshold, created_at)
     published = _write_results(spark, results.publish(load_table(spark, tables_dir, "analysis_results"), docs))
     keys = [*KEYS, "model"]
     s = scored.withColumnRenamed("probability", "score")

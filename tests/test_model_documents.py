@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from anemolog.plans import jobs, reports
@@ -14,14 +16,35 @@ def test_published_documents_are_read_back_whole(spark):
     rows = [("007", "LR", start + dt.timedelta(seconds=k), k, float(k % 3 == 0), k / 6000, float(k)) for k in range(6000)]
     scored = spark.createDataFrame(
         rows, "station_id string, model string, ts timestamp_ntz, idx bigint, label double, probability double, speed_3d double")
-    docs = reports.ml_documents(scored.drop("idx", "speed_3d"), scored.drop("label", "probability"), start, 5.0)
+    docs = reports.ml_documents(scored.drop("idx", "speed_3d"), scored.drop("label", "probability"), scored, start, 5.0)
     stored = docs.withColumn("result_id", F.when(F.col("type") == "ml_plot_data", 1).otherwise(2).cast("bigint")).cache()
     curves = results.read_curves(stored).groupBy("model", "curve").agg(F.count("x").alias("n"), F.max("y").alias("top")).collect()
     assert {(r["model"], r["curve"]) for r in curves} == {("LR", "ROC"), ("LR", "PR")}
-    assert all(r["n"] >= 6000 and r["top"] <= 1.0 for r in curves)
+    assert all(r["n"] >= 4000 and r["top"] <= 1.0 for r in curves)
     events = results.read_predictions(stored).orderBy("event").collect()
     assert [(r["idx"], r["ts"], r["speed"]) for r in events] == [(k, t, s) for _, _, t, k, _, _, s in rows]
-    assert {(r["model"], r["threshold"], r["actual_speed"]) for r in events} == {("LR", 5.0, None)}
+    assert {(r["model"], r["threshold"]) for r in events} == {("LR", 5.0)} and all(r["actual_speed"] == r["speed"] for r in events)
+
+
+def test_curves_in_parts_keep_their_area(spark, monkeypatch):
+    monkeypatch.setattr(reports, "PART_POINTS", 100)
+    rng = np.random.default_rng(2)
+    # Made-up scores for the test, some of them tied.
+    rows = [("007", m, float(rng.random() < 0.3), round(float(rng.random()), 3 if m == "LR" else 1)) for m in ("LR", "RF") for _ in range(900)]
+    scored = spark.createDataFrame(rows, "station_id string, model string, label double, score double")
+    docs = reports.curve_documents(scored).withColumn("created_at", F.lit("2024-10-02").cast("timestamp_ntz"))
+    none = spark.createDataFrame([], "result_id bigint, station_id string, collection string, type string, data string, created_at timestamp_ntz")
+    stored = results.publish(none, docs).cache()
+    assert stored.count() > 3
+    curves = {}
+    for r in results.read_curves(stored).orderBy("point").collect():
+        curves.setdefault((r["model"], r["curve"]), []).append(r)
+    for (model, curve), points in curves.items():
+        assert [p["point"] for p in points] == list(range(len(points)))
+        x, y = (np.array([p[c] for p in points]) for c in "xy")
+        area = np.trapezoid(y, x) if curve == "ROC" else (np.diff(x) * y[1:]).sum()
+        assert area == pytest.approx(points[0]["score"])
+    assert len(curves) == 4 and len(curves["LR", "ROC"]) < len(curves["LR", "PR"])
 
 
 def test_broken_and_short_lists(spark):
@@ -46,7 +69,8 @@ def test_long_predictions_are_published_in_parts(spark, tmp_path):
     rows = [("007", m, start + dt.timedelta(seconds=k), k, float(k)) for m, places in (
         ("LR", (3, size - 1, size, 11 * size)), ("RF", (size + 5,))) for k in places]
     predicted = reports.write_events(spark, spark.createDataFrame(rows, "station_id string, model string, ts timestamp_ntz, idx bigint, speed_3d double"))
-    docs = reports.prediction_documents(predicted, 5.0).withColumn("created_at", F.lit("2024-10-02").cast("timestamp_ntz"))
+    speeds = spark.createDataFrame([("007", size, 9.0), ("007", size + 1, None), ("007", size + 2, 7.0)], "station_id string, idx bigint, speed_3d double")
+    docs = reports.prediction_documents(predicted, 5.0, speeds).withColumn("created_at", F.lit("2024-10-02").cast("timestamp_ntz"))
     old = spark.createDataFrame([(8, "007", "ml_results", "ml_prediction_data", "{}", start)],
                                 "result_id bigint, station_id string, collection string, type string, data string, created_at timestamp_ntz")
     stored = results.publish(old, docs).cache()
