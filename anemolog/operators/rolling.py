@@ -59,20 +59,38 @@ def full_frame(value: Column, window: WindowSpec, n: int, agg: Callable[[Column]
     return F.when(F.count(value).over(frame) == n, agg(value).over(frame))
 
 
-def framed_mean(value: str, window: WindowSpec, n: int, out: str) -> dict[str, Column]:
-    """Columns giving ``out``, the mean of the last ``n`` values (NULL unless all are present).
+def sliding_mean(value: str, window: WindowSpec, n: int, out: str, keys: Sequence[str] = KEYS) -> dict[str, Column]:
+    """Columns giving ``out``, the mean of the last ``n`` values (NULL unless all are present), for ``over_row_frames``.
 
-    A wide sliding frame is re-aggregated row by row; differences of running
-    totals cost the same for any width. Needs ``n`` rows of reach.
+    A frame is the end of one block of ``n`` rows and the beginning of the next. Running sums
+    from both ends of each block give it at the same cost for any ``n``, and nothing
+    outside the frame leaves a rounding error in it. Values are summed as differences from one
+    of their own, so that the mean of equal values is exactly that value. Needs ``n`` rows of reach.
     """
-    running = window.rowsBetween(Window.unboundedPreceding, 0)
-    total, count = f"{out}__sum", f"{out}__count"
-    in_frame = F.col(count) - F.coalesce(F.lag(count, n).over(window), F.lit(0))
-    frame_sum = F.col(total) - F.coalesce(F.lag(total, n).over(window), F.lit(0.0))
+    def name(part: str) -> str:
+        return f"{out}__{part}"
+
+    v = F.col(value)
+    block = Window.partitionBy(*keys, "_bucket", name("block"))
+    ahead = block.orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+    behind = block.orderBy(F.col("idx").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    here, before = F.col(name("here")), F.col(name("before"))
+    in_block = F.col("idx") % F.lit(n) + 1
+    difference = here["total"] + F.when(in_block == n, 0.0).otherwise(
+        before["total"] + (n - in_block) * (before["first"] - here["first"]))
+    present = here["n"] + F.when(in_block == n, 0).otherwise(before["n"])
+
+    def run(side: WindowSpec, first: str) -> Column:
+        return F.struct(F.col(first).alias("first"), F.sum(v - F.col(first)).over(side).alias("total"), F.count(v).over(side).alias("n"))
+
     return {
-        total: F.sum(F.coalesce(F.col(value), F.lit(0.0))).over(running),
-        count: F.count(value).over(running),
-        out: F.when(in_frame == n, frame_sum / F.lit(float(n))),
+        name("block"): F.floor(F.col("idx") / F.lit(n)),
+        name("first"): F.first(value).over(ahead),
+        name("here"): run(ahead, name("first")),
+        name("last"): F.first(value).over(behind),
+        name("rest"): run(behind, name("last")),
+        name("before"): F.lag(name("rest"), n - 1).over(window),
+        out: F.when(present == n, here["first"] + difference / F.lit(float(n))),
     }
 
 
@@ -154,12 +172,16 @@ def sustained_wind(indexed: DataFrame, n: int = 30, keys: Sequence[str] = KEYS)
     return _peak_table(framed, "_sustained", "max_sustained", keys)
 
 
+def gust_factors(indexed: DataFrame, n: int = 600, keys: Sequence[str] = KEYS, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Every reading with its ``gust_factor``: 3D speed over its ``n``-reading mean."""
+    def cols(w):
+        return {**sliding_mean("speed_3d", w, n, "_mean", keys), "gust_factor": F.try_divide(F.col("speed_3d"), F.col("_mean"))}
+    return over_row_frames(indexed, cols, n, keys, bucket_rows).select(*indexed.columns, "gust_factor")
+
+
 def gust_factor(indexed: DataFrame, n: int = 600, keys: Sequence[str] = KEYS) -> DataFrame:
     """Largest ratio of 3D speed to its ``n``-reading mean per station."""
-    def cols(w):
-        return {**framed_mean("speed_3d", w, n, "_mean"), "_gf": F.try_divide(F.col("speed_3d"), F.col("_mean"))}
-    framed = over_row_frames(indexed, cols, n, keys)
-    return _peak_table(framed, "_gf", "max_gust_factor", keys)
+    return _peak_table(gust_factors(indexed, n, keys), "gust_factor", "max_gust_factor", keys)
 
 
 def thermal_stability(indexed: DataFrame, n: int = 10, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -283,3 +305,9 @@ lagged AS (
   FROM merged
 )
 SELECT station_id, ts, seq, lags, target FROM lagged WHERE idx >= 10"""
+
+DENSE_DAY_WINDOWS_SQL = "WITH" + merged_cte(["speed_2d", "speed_3d"]).replace("FROM readings", "FROM dense_readings") + f"""
+SELECT station_id, ts, seq, max(speed_2d * 2.23694) OVER (PARTITION BY station_id ORDER BY epoch_us(ts)
+    RANGE BETWEEN 179999999 PRECEDING AND CURRENT ROW) AS gust_mph,
+  speed_3d / nullif(CASE WHEN count(speed_3d) OVER {_frame(600)} = 600 THEN avg(speed_3d) OVER {_frame(600)} END, 0) AS gust_factor
+FROM merged"""

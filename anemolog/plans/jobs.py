@@ -9,9 +9,11 @@ the period, station or threshold.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
-from anemolog.operators import coverage, episodes, monitoring, ordering, questions, rolling, rollups, selection, stats, wind
+from anemolog.operators import coverage, episodes, monitoring, ordering, questions, rolling, rollups, selection, stats, storms, wind
 from anemolog.operators import merge as merging
 from anemolog.operators import wind_classes
 from anemolog.schema import CLASSIFIER_MEASURES, MEASURES, PCA_FEATURES
@@ -182,6 +184,16 @@ def strong_wind_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes.strong_wind_episodes(indexed(spark, tables_dir, ["speed_3d", "press_pa"]))
 
 
+def storm_impact(spark: SparkSession, tables_dir: str, first_day: str = "2024-10-08", last_day: str = "2024-10-10") -> DataFrame:
+    """Every measure before, during and after a storm, with the size and significance of its change."""
+    return storms.storm_impact(merged(spark, tables_dir, storms.STORM_MEASURES), first_day, last_day)
+
+
+def turbulence_fluxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turbulence intensity, kinetic energy, friction velocity and heat flux of each half hour."""
+    return storms.turbulence_fluxes(merged(spark, tables_dir, storms.SONIC_MEASURES))
+
+
 def thermal_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling.thermal_stability(indexed(spark, tables_dir, ["temp_c", "w"]))
 
@@ -194,6 +206,22 @@ def gust_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling.gust_factor(indexed(spark, tables_dir, ["speed_3d"]))
 
 
+def dense_day_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gust and gust factor at every reading of the 32 Hz days; the seconds that each window took go to a table beside them."""
+    readings = _written(merging.merge_readings(load_table(spark, tables_dir, "dense_readings"), measures=["speed_2d", "speed_3d"]), "dense-merged")
+    windows = {
+        "gust_mph": lambda: rolling.rolling_gust(readings),
+        "gust_factor": lambda: rolling.gust_factors(ordering.index_by_time(readings)),
+    }
+    results, seconds = [], []
+    for name, window in windows.items():
+        start = time.monotonic()
+        results.append(_written(window().select("station_id", "ts", "seq", name), name.replace("_", "-")))
+        seconds.append((name, time.monotonic() - start))
+    _written(spark.createDataFrame(seconds, "window string, seconds double"), "window-seconds")
+    return results[0].join(results[1], ["station_id", "ts", "seq"])
+
+
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
@@ -340,6 +368,14 @@ def nightly_load(spark: SparkSession, tables_dir: str, start_date: str | None =
     return report
 
 
+def export_landed_days(spark: SparkSession, tables_dir: str, start_date: str = "2024-11-25", end_date: str | None = "2024-12-01") -> DataFrame:
+    """Write one CSV for each station with the landed lines of a range of days; one row for each."""
+    from anemolog.sources import store
+
+    return store.export_landed_days(load_table(spark, tables_dir, "landed_files"), load_table(spark, tables_dir, "feed_lines"),
+                                    store.scratch_path(spark, "landed-export"), start_date, end_date)
+
+
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good, rejected, stored and missing lines of every landed daily file."""
     from anemolog.sources import store

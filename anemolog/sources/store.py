@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from anemolog.session import checkpoint_root
 from anemolog.sources import landed
 from anemolog.sources.tables import clean_measures
 
+log = logging.getLogger(__name__)
+
 PARTITION_COLUMNS = ["date", "station_id"]
 # Column order of the stored table: data columns, then partition columns.
 TABLE_COLUMNS = [c for c in READINGS_COLUMNS if c != "station_id"] + PARTITION_COLUMNS
@@ -279,6 +282,52 @@ def export_csv(spark: SparkSession, readings: DataFrame, out_dir: str, start, en
     return target.toString()
 
 
+def export_landed_days(landed_files: DataFrame, feed_lines: DataFrame, out_dir: str, start, end=None) -> DataFrame:
+    """Combine each station's landed daily files from ``start`` to ``end`` (or of one day) into one CSV in its own folder.
+
+    All stations are written side by side, each file with one header and its lines in file order,
+    repeats included. Returns one row per station: its first and last day with a file, the
+    number of files and rows, the days without a file, and the name of the export. Days without a
+    file are also logged as a warning. A range without any file is an error.
+    """
+    spark = landed_files.sparkSession
+    a, b = load_range(start, end)
+    files = landed.daily_files(landed_files).where(F.col("file_date").between(F.lit(a), F.lit(b)))
+    if files.isEmpty():
+        raise ValueError(f"no daily file from {a} to {b}")
+    rows = landed.read_daily_csv(landed_files, feed_lines.join(files, "file_id", "left_semi"))
+    stamp = "yyyy_MM_dd"
+    first, last = F.date_format("first_day", stamp), F.date_format("last_day", stamp)
+    sizes = rows.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    summary = files.groupBy("station_id").agg(
+        F.min("file_date").alias("first_day"), F.max("file_date").alias("last_day"), F.count(F.lit(1)).alias("n_files"),
+        F.array_sort(F.array_except(F.sequence(F.lit(a), F.lit(b)), F.collect_set("file_date"))).alias("missing_days")).join(
+        sizes, "station_id", "left").select(
+        "station_id", "first_day", "last_day", "n_files", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "missing_days",
+        F.concat(F.when(F.col("first_day") == F.col("last_day"), first).otherwise(F.concat(first, F.lit("_to_"), last)),
+                 F.lit("_weather_data.csv")).alias("file_name"))
+    # A station's days lie in one task, so each folder gets one file; the days of a range bound its size.
+    names = [F.col(m).alias(h) for m, h in zip(MEASURES, CSV_HEADER[1:])]
+    rows.repartition("station_id").sortWithinPartitions("station_id", "file_date", "file_id", "line_no").select(
+        "station_id", t_now_text().alias(CSV_HEADER[0]), *names).write.option("header", True).partitionBy("station_id").csv(out_dir)
+    report = summary.collect()  # one row per station
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    file_names = {r["station_id"]: r["file_name"] for r in report}
+    for folder in fs.listStatus(root):
+        if folder.isDirectory():
+            station = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName(
+                folder.getPath().getName().split("=", 1)[1])
+            for part in fs.listStatus(folder.getPath()):
+                if part.getPath().getName().startswith("part-"):
+                    fs.rename(part.getPath(), path(folder.getPath(), file_names[station]))
+    for r in report:
+        if r["missing_days"]:
+            log.warning("%s: no file for %s", r["station_id"], ", ".join(map(str, r["missing_days"])))
+    return spark.createDataFrame(report, summary.schema)
+
+
 EXPORT_SCHEMA = T.StructType(
     [T.StructField("t_now", T.StringType())] + [T.StructField(m, T.DoubleType()) for m in MEASURES]
 )
@@ -350,3 +399,13 @@ old AS (SELECT station_id, source_file AS name, count(*) AS n FROM readings GROU
 SELECT file_id, f.station_id, file_date, CASE WHEN good > 0 THEN coalesce(n, 0) ELSE 0 END AS replaced_rows,
   coalesce(good, 0) AS loaded_rows, coalesce(bad, 0) AS rejected_lines
 FROM f LEFT JOIN counts USING (file_id) LEFT JOIN old ON old.station_id = f.station_id AND old.name = f.name"""
+
+EXPORT_LANDED_DAYS_SQL = "WITH" + landed.CLASSIFIED_LINES_CTE + """,
+f AS (SELECT * FROM files WHERE file_date BETWEEN DATE '2024-11-25' AND DATE '2024-12-01'),
+n AS (SELECT station_id, count(*) AS n_rows FROM classified WHERE reason IS NULL AND file_id IN (SELECT file_id FROM f) GROUP BY station_id),
+s AS (SELECT station_id, min(file_date) AS first_day, max(file_date) AS last_day, count(*) AS n_files, list(file_date) AS days FROM f GROUP BY station_id)
+SELECT station_id, first_day, last_day, n_files, coalesce(n_rows, 0) AS n_rows,
+  list_filter(list_transform(range(7), lambda k: CAST(DATE '2024-11-25' + CAST(k AS INTEGER) AS DATE)), lambda d: NOT list_contains(days, d)) AS missing_days,
+  strftime(first_day, '%Y_%m_%d') || CASE WHEN first_day < last_day THEN '_to_' || strftime(last_day, '%Y_%m_%d') ELSE '' END
+    || '_weather_data.csv' AS file_name
+FROM s LEFT JOIN n USING (station_id)"""

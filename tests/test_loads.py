@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 import random
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from anemolog.operators import episodes, validity
 from anemolog.operators.ordering import index_by_time
 from anemolog.plans import jobs
-from anemolog.schema import READINGS_COLUMNS
+from anemolog.schema import CSV_HEADER_LINE, READINGS_COLUMNS
 from anemolog.sources import store
 from anemolog.sources.tables import load_table
 from tests.compare import assert_same, duckdb_frame
@@ -18,6 +19,7 @@ from tests.compare import assert_same, duckdb_frame
 CASES = [
     ("load_audit", store.LOAD_AUDIT_SQL, ["file_id"]),
     ("nightly_load", store.NIGHTLY_LOAD_SQL, ["file_id"]),
+    ("export_landed_days", store.EXPORT_LANDED_DAYS_SQL, ["station_id"]),
     ("invalid_readings", validity.INVALID_READINGS_SQL, None),
     ("strong_wind_episodes", episodes.STRONG_WIND_EPISODES_SQL, ["station_id", "start_ts"]),
 ]
@@ -118,3 +120,18 @@ def test_episodes_cross_bucket_borders(spark):
     got = episodes.strong_wind_episodes(index_by_time(frame), n=4, bucket_rows=16).orderBy("start_ts").collect()
     assert len(expected) > 5 and max(e[3] for e in expected) > 40
     assert [list(r) for r in got] == expected
+
+
+def test_each_station_gets_one_export_with_one_header(spark, sf0001, scratch):
+    files, lines = load_table(spark, sf0001, "landed_files"), load_table(spark, sf0001, "feed_lines")
+    report = store.export_landed_days(files, lines, f"{scratch}/out", "2024-11-25", "2024-12-01").collect()
+    assert report
+    for r in report:
+        folder = f"{scratch}/out/station_id={r['station_id']}"
+        if r["n_rows"]:
+            assert [name for name in os.listdir(folder) if not name.startswith(".")] == [r["file_name"]]
+            with open(f"{folder}/{r['file_name']}") as export:
+                text = export.read().splitlines()
+            assert text[0] == CSV_HEADER_LINE and CSV_HEADER_LINE not in text[1:] and len(text) == r["n_rows"] + 1
+    with pytest.raises(ValueError):
+        store.export_landed_days(files, lines, f"{scratch}/none", "1999-01-01")
