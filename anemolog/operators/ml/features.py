@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anemolog.operators.merge import MERGED_READINGS_CTE
+from anemolog.operators.merge import MERGED_READINGS_CTE, merged_cte
 from anemolog.operators.ordering import series_counts, with_positions
 from anemolog.schema import CLASSIFIER_FEATURES, PCA_BASE, PCA_FEATURES
 
@@ -120,7 +120,7 @@ CLASSIFIER_INPUT = CLASSIFIER_FEATURES
 # the Spark jobs on small tables.
 _MERGED = "WITH" + MERGED_READINGS_CTE
 
-LABEL_HIGH_WIND_SQL = _MERGED + """,
+LABEL_HIGH_WIND_SQL = "WITH" + merged_cte(["speed_3d"]) + """,
 l AS (SELECT station_id, ts, CASE WHEN speed_3d >= 5.0 THEN 1.0 ELSE 0.0 END AS label FROM merged)
 SELECT station_id, ts, label, avg(label) OVER (PARTITION BY station_id) AS positive_share FROM l"""
 
@@ -129,7 +129,7 @@ x AS (SELECT station_id, ts, row_number() OVER (PARTITION BY station_id ORDER BY
   count(*) OVER (PARTITION BY station_id) AS n FROM merged)
 SELECT station_id, ts, idx >= floor(0.8 * n) AS is_test FROM x"""
 
-BALANCED_WEIGHTS_SQL = _MERGED + """,
+BALANCED_WEIGHTS_SQL = "WITH" + merged_cte(["speed_3d"]) + """,
 x AS (SELECT station_id, ts, CASE WHEN speed_3d >= 5.0 THEN 1.0 ELSE 0.0 END AS label,
   row_number() OVER (PARTITION BY station_id ORDER BY ts, seq) - 1 AS idx, count(*) OVER (PARTITION BY station_id) AS n
   FROM merged),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anemolog.operators import coverage, episodes, monitoring, ordering, questions, rolling, rollups, selection, stats, storms, wind
 from anemolog.operators import merge as merging
@@ -81,7 +82,8 @@ def merge_readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_readings(spark: SparkSession, tables_dir: str, min_ts: str = "2024-10-01 00:00:00",
                   max_ts: str = "2024-10-07 23:59:59.999999") -> DataFrame:
-    return selection.scan_readings(load_readings(spark, tables_dir), min_ts, max_ts)
+    """Stored rows of a time range, from a table partitioned by date of which only the days of the range are read."""
+    return selection.scan_readings(spark.table(_scratch_table(spark, tables_dir)), min_ts, max_ts)
 
 
 def filter_dates(spark: SparkSession, tables_dir: str, start_date: str = "2024-10-01",
@@ -91,7 +93,9 @@ def filter_dates(spark: SparkSession, tables_dir: str, start_date: str = "2024-1
 
 
 def filter_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = selection.filter_recent(merged(spark, tables_dir))
+    """The last three days of each station; only their rows are merged."""
+    readings = load_readings(spark, tables_dir)
+    out = merging.merge_readings(selection.filter_recent(readings.withColumn("date", F.to_date("ts"))))
     return out.select("station_id", "ts", "seq", *[c for c in out.columns if c not in ("station_id", "ts", "seq", "date")])
 
 
@@ -124,7 +128,11 @@ def last_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ordering.current_conditions(merged(spark, tables_dir, ["temp_c", "press_pa", "hum_rh", "speed_3d", "azimuth_deg"]))
+    """Each station's latest reading; only the rows of that time are merged."""
+    measures = ["temp_c", "press_pa", "hum_rh", "speed_3d", "azimuth_deg"]
+    readings = load_readings(spark, tables_dir)
+    last = readings.groupBy("station_id").agg(F.max("ts").alias("ts"))
+    return ordering.current_conditions(merging.merge_readings(readings.join(last, ["station_id", "ts"], "left_semi"), measures=measures))
 
 
 # Ordering and thinning ------------------------------------------------------
@@ -223,8 +231,6 @@ def dense_day_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     feats = indexed(spark, tables_dir).withColumns({"hour": F.hour("ts"), "day": F.dayofmonth("ts")})
     return rolling.lag_features(feats, PCA_FEATURES, 10)
 
@@ -519,8 +525,6 @@ def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Metrics on stand-in scores (2D speed scoring high 3D speed) ---------------------
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     from anemolog.operators.ml import metrics
 
     scored = metrics.stand_in_scores(merged(spark, tables_dir, ["speed_2d", "speed_3d"]))

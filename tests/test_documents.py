@@ -1,8 +1,10 @@
-"""Published model documents hold every curve point and every prediction."""
+"""Published model documents hold whole curves and every prediction."""
 
 import datetime as dt
 import json
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from anemolog.plans.reports import ml_documents
@@ -13,6 +15,10 @@ def test_long_curves_and_prediction_lists_are_complete(spark):
         F.lit("stn").alias("station_id"), F.lit("LR").alias("model"), (F.col("id") / 6000).alias("probability"),
         F.when(F.col("id") % 3 == 0, 1.0).otherwise(0.0).alias("label"), F.col("id").alias("idx"), F.lit(9.0).alias("speed_3d"),
         F.timestamp_seconds("id").cast("timestamp_ntz").alias("ts"))
-    docs = {r["type"]: json.loads(r["data"]) for r in ml_documents(rows, rows, dt.datetime(2024, 12, 2), 5.0).collect()}
-    assert len(docs["ml_plot_data"]["LR_ROC"]["fpr"]) >= 6000
+    docs = {r["type"]: json.loads(r["data"]) for r in ml_documents(rows, rows, rows, dt.datetime(2024, 12, 2), 5.0).collect()}
+    curves = docs["ml_plot_data"]
+    assert len(curves["LR_PR"]["recall"]) >= 6000
+    # Two steps of three go right, one goes up: only the point between the two is on a straight line.
+    assert len(curves["LR_ROC"]["fpr"]) >= 4000
+    assert np.trapezoid(curves["LR_ROC"]["tpr"], curves["LR_ROC"]["fpr"]) == pytest.approx(curves["LR_ROC"]["auc_score"])
     assert docs["ml_prediction_data"]["LR_predictions"]["indices"] == list(range(6000))
