@@ -1,10 +1,11 @@
 """URL filter: a blocked Bloom filter in front of an exact hash join.
 
-Rules name a host and the start of a path; a list names single pages. A page's
-address is looked up under each of its parent domains and folders. Nearly all of
-those keys are in neither table, and a Bloom filter of the listed keys removes them
-where the pages are read. What passes is joined with the entries themselves, so a
-false positive of the filter never decides anything.
+A list names single pages and rules name a host and the start of a path. A page is
+looked up once by its own address, and under its parent domains and folders as far
+as any rule reaches. Nearly all of those keys are in neither table, and a Bloom filter
+of the listed addresses and the rules removes them where the pages are read. What
+passes is joined with the entries themselves, so a false positive of the filter never
+decides anything.
 
 The filter is cut into blocks of 512 bits and each key sets eight bits of one
 block. Its size has an upper bound; beyond it more keys pass to the join, and the
@@ -41,15 +42,28 @@ def _folder(path: Column) -> Column:
     return F.regexp_replace(path, r"[^/]*$", "")
 
 
-def _lookup_keys(host: Column, path: Column) -> Column:
-    """Host and folder of every rule that could fit an address."""
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    parts = F.split(_folder(path), "/")
-    folders = F.transform(F.sequence(F.lit(1), F.size(parts)),
-                          lambda k: F.concat(F.array_join(F.slice(parts, F.lit(1), k), "/"), F.when(k == F.size(parts), "").otherwise("/")))
-    folders = F.array_union(F.array(F.lit("")), folders)
-    return F.array_distinct(F.flatten(F.transform(domains, lambda d: F.transform(folders, lambda f: F.concat(d, f)))))
+def _address_key(host: Column, path: Column) -> Column:
+    """Key of a single page. No host holds a question mark, so it equals no key of a rule."""
+    return F.concat(F.lit("?"), host, path)
+
+
+def _rule_reach(rules: DataFrame) -> tuple[int, int]:
+    """The most host labels and the most slashes in a path that any rule has."""
+    reach = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.regexp_count("path", F.lit("/")))).first()
+    return reach[0] or 0, reach[1] or 0
+
+
+def _lookup_keys(host: Column, path: Column, labels: int, slashes: int) -> Column:
+    """The address itself, then host and folder of every rule that could fit it.
+
+    Domains have at most ``labels`` labels and folders at most ``slashes`` slashes, so
+    the number of keys does not depend on the address's length.
+    """
+    domains = [F.substring_index(host, ".", -k) for k in range(1, labels + 1)]
+    # Text before the k-th slash; a path with fewer slashes comes back whole and has no such folder.
+    starts = [F.substring_index(path, "/", k) for k in range(1, slashes + 1)]
+    folders = [F.lit(""), *[F.when(start != path, F.concat(start, F.lit("/"))) for start in starts]]
+    return F.array_distinct(F.array_compact(F.array(_address_key(host, path), *[F.concat(d, f) for d in domains for f in folders])))
 
 
 def _block_and_words(codes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,12 +113,14 @@ def filter_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame | None = N
     address, or one without ``://``, has an empty host and path. Equal rules with
     different verdicts block. Repeated pages each get a row.
     """
-    entries = rules.select("host", "path", F.concat("host", "path").alias("rule"), F.col("verdict").alias("says"))
+    entries = rules.where("host IS NOT NULL AND path IS NOT NULL").select(
+        F.concat("host", _folder(F.col("path"))).alias("key"), F.col("host").alias("rule_host"), F.col("path").alias("rule_path"),
+        F.concat("host", "path").alias("rule"), F.col("verdict").alias("says"))
     if listed is not None:
         single = listed.select(host_of("url").alias("host"), path_of("url").alias("path")).where("host <> ''").distinct()
-        entries = entries.unionByName(single.withColumns({"rule": F.lit(None).cast("string"), "says": F.lit("block")}))
-    entries = entries.where("host IS NOT NULL AND path IS NOT NULL").select(
-        F.concat("host", _folder(F.col("path"))).alias("key"), F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "rule", "says")
+        entries = entries.unionByName(single.select(
+            _address_key(F.col("host"), F.col("path")).alias("key"), F.col("host").alias("rule_host"), F.col("path").alias("rule_path"),
+            F.lit(None).cast("string").alias("rule"), F.lit("block").alias("says")))
     bloom = pages.sparkSession.sparkContext.broadcast(build_filter(entries.select(F.xxhash64("key").alias("code")).distinct(), most_blocks))
 
     def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +132,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame | None = N
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("row", "id", "host", "path")], kept], ["row", "id", "host", "path", "keys"])
 
     addressed = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), host_of(url_col).alias("host"), path_of(url_col).alias("path"))
-    looked_up = addressed.withColumn("keys", _lookup_keys(F.col("host"), F.col("path"))).withColumn("codes", F.transform("keys", lambda k: F.xxhash64(k)))
+    looked_up = addressed.withColumn("keys", _lookup_keys(F.col("host"), F.col("path"), *_rule_reach(rules))).withColumn("codes", F.transform("keys", lambda k: F.xxhash64(k)))
     id_type = pages.schema[id_col].dataType.simpleString()
     possible = looked_up.mapInArrow(sieve, f"row bigint, id {id_type}, host string, path string, keys array<string>")
     # A page without possible entries keeps one key of its own, which no entry has.
