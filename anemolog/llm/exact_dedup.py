@@ -127,8 +127,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` without the rows whose text another row has, down to one row for each text."""
     stays = group_equal_texts(docs, id_col, text_col).where("kept").select(
         F.struct(F.col(id_col).alias("id"), "text_sha256").alias("block_key"))
-    return (_with_key(docs, id_col, text_col).drop("block_text").join(stays, "block_key", "left_semi")
-            .dropDuplicates(["block_key"]).select(*docs.columns))
+    # The rows travel as one struct, so that none of their columns can clash with the key's.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[id_col].alias("id"), docs[text_col].alias("text"))
+    return (_with_key(rows, "id", "text").select("doc", "block_key").join(stays, "block_key", "left_semi")
+            .dropDuplicates(["block_key"]).select("doc.*"))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -240,8 +240,8 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    dropped = link_near_duplicates(docs, id_col, text_col, **options).where("NOT kept").select(F.col(id_col).alias("dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == F.col("dropped_id"), "left_anti")
+    dropped = link_near_duplicates(docs, id_col, text_col, **options).where("NOT kept").select(id_col).distinct()
+    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -164,7 +164,8 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
         return docs
     verdicts = score_quality(docs, model, id_col, text_col)
     rejected = verdicts.where("predicted = 0").select(F.col(id_col).alias("rejected_id")).distinct()
-    return docs.join(rejected, docs[id_col].eqNullSafe(F.col("rejected_id")), "left_anti")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    return rows.join(rejected, F.col("doc")[id_col].eqNullSafe(F.col("rejected_id")), "left_anti").select("doc.*")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

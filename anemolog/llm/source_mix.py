@@ -9,7 +9,7 @@ in part, so a source meets its target to the word.
 
 Running totals are built in two levels. A source's keys are cut into ranges, the
 small table of range sizes gives each range its start, and only rows of one range
-are ordered together. A source with a third of all rows becomes a thousand tasks.
+are ordered together. A source with a third of all rows becomes a thousand groups.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from anemolog.llm.text import WORD, word_count
+from anemolog.llm.text import word_count
 from anemolog.sources.tables import load_table
 
 KEY_RANGES = 1024
@@ -33,6 +33,16 @@ def quality_weight(text: str) -> Column:
     return F.greatest(F.lit(0.1), F.coalesce(F.try_divide(plain, F.length(text)), F.lit(0.1)))
 
 
+def key_range(draw: Column, ranges: int) -> Column:
+    """Number of the range of keys that holds ``draw``, ascending with it.
+
+    Ranges are even for equal numbers of documents of every weight 0.1, 0.2 ... 1. If all
+    documents weigh the same, whatever it is, a range holds at most ten times its even share.
+    """
+    passed = sum((1 - F.exp(-draw * w / 10) for w in range(1, 11)), F.lit(0.0)) / 10
+    return F.least(F.floor(passed * ranges), F.lit(ranges - 1)).cast("int")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHT_CYCLE, budget_share: float = BUDGET_SHARE,
                    most_epochs: float = MOST_EPOCHS) -> DataFrame:
     """Add ``target`` to one row (source, source_size) per source.
@@ -75,8 +85,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
         (-F.log(uniform) / quality_weight(text_col)).alias("draw"))
-    # exp(-draw) falls from 1 to 0 as the draw grows, which spreads the ranges evenly.
-    rows = rows.withColumn("key_range", F.floor((1 - F.exp(-F.col("draw"))) * key_ranges).cast("int"))
+    rows = rows.withColumn("key_range", key_range(F.col("draw"), key_ranges))
     ranges = rows.groupBy("source", "key_range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights,
                              budget_share, most_epochs)
@@ -96,19 +105,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def draw_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The mixed documents themselves, with the columns of ``docs``.
+    """The mixed documents themselves, whole, with the columns of ``docs``.
 
-    A document appears once for each time the mix takes it; a part that ends a
-    source's budget keeps the document's first words, joined by single spaces.
+    A document appears once for each time the mix takes it. The one on which a source's
+    budget ends is taken or left, whichever comes nearer to the target.
     """
     plan = mix_sources(docs, id_col, text_col, **options).where("taken > 0").select(
-        F.col(id_col).alias("mix_id"), F.col("size").alias("mix_size"), F.col("taken").alias("mix_taken"))
-    plan = plan.dropDuplicates(["mix_id"])
-    copies = F.ceil(F.col("mix_taken") / F.col("mix_size")).cast("int")
-    words = F.col("mix_taken") - (F.col("mix_copy") - 1) * F.col("mix_size")
-    part = F.array_join(F.slice(F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
-    drawn = docs.join(plan, docs[id_col].eqNullSafe(F.col("mix_id"))).withColumn("mix_copy", F.explode(F.sequence(F.lit(1), copies)))
-    return drawn.withColumn(text_col, F.when(words < F.col("mix_size"), part).otherwise(F.col(text_col))).select(*docs.columns)
+        F.col(id_col).alias("id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    plan = plan.where("copies > 0").dropDuplicates(["id"])
+    # The rows travel as one struct, so that none of their columns can clash with the plan's.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    drawn = rows.join(plan, F.col("doc")[id_col].eqNullSafe(F.col("id")))
+    return drawn.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from anemolog.llm import exact_dedup, near_dedup
+from anemolog.llm import exact_dedup, near_dedup, source_mix
 from anemolog.llm.graph import connected_components
 
 SCHEMA = "doc_id bigint, text string, keep_id string, source string"
@@ -111,3 +111,17 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(order[k], order[k + 1]) for k in range(39)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     got = {r.vertex: r.component for r in connected_components(edges).collect()}
     assert got == {v: 0 for v in order} | {100: 100, 101: 100}
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    rows = [(1, "a b c d e f g", 1, "x", 5), (2, "a b  c d e f g", 2, "y", 6), (3, "other words stand in this text", 3, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, id int, block_key string, copies int").withColumns(
+        {name: F.lit("kept") for name in ("source", "doc", "block_text", "dropped_id", "text_sha256")})
+    for stage in (exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates):
+        out = stage(docs)
+        assert out.columns == docs.columns
+        assert {tuple(r) for r in out.collect()} <= {tuple(r) for r in docs.collect()}
+        assert {r.doc_id for r in out.collect()} == {1, 3}
+    mixed = source_mix.draw_mix(docs, budget_share=1.0)
+    assert mixed.columns == docs.columns
+    assert {tuple(r) for r in mixed.collect()} == {tuple(r) for r in docs.collect()}

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from anemolog.llm import packing, preferences, source_mix, url_filter
@@ -40,15 +41,46 @@ def test_a_heavier_document_is_drawn_first_more_often(spark):
     assert share > 0.8
 
 
-def test_drawn_documents_have_the_planned_words(spark):
-    docs = spark.createDataFrame([r for r in mix_rows() if r[0] != 93], DOCS)
-    planned = sum(r.taken for r in source_mix.mix_sources(docs).collect())
+def test_drawn_documents_are_whole_and_near_the_target(spark):
+    docs = spark.createDataFrame([(r[0], f"{r[0]}\n{r[1]}" if r[1] else r[1], *r[2:]) for r in mix_rows() if r[0] != 93], DOCS)
+    texts = {r.doc_id: r.text for r in docs.collect()}
     drawn = source_mix.draw_mix(docs)
     assert drawn.columns == docs.columns
-    assert sum(len(r.text.split()) for r in drawn.collect()) == planned
+    rows = drawn.collect()
+    assert all(r.text == texts[r.doc_id] for r in rows)
+    for source, target in {(r.source, r.target) for r in source_mix.mix_sources(docs).collect()}:
+        longest = max(len((t or "").split()) for k, t in texts.items() if k in {r.doc_id for r in rows if r.source == source})
+        assert abs(sum(len(r.text.split()) for r in rows if r.source == source) - target) <= longest / 2 + 0.5
     assert source_mix.draw_mix(docs.limit(0)).count() == 0
 
 
+def brute_targets(sizes, weights, share, most):
+    """Fill all sources at the speed of their weights; one that is full leaves its share to the others."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}
+    target, left = dict.fromkeys(order, 0.0), share * sum(sizes.values())
+    while left > 1e-9 and (open_ones := [s for s in order if target[s] < most * sizes[s] - 1e-9]):
+        unit = min(left / sum(weight[s] for s in open_ones), *[(most * sizes[s] - target[s]) / weight[s] for s in open_ones])
+        for s in open_ones:
+            target[s] += unit * weight[s]
+        left -= unit * sum(weight[s] for s in open_ones)
+    return target
+
+
+@pytest.mark.parametrize("sizes", [{"a": 10, "b": 900, "c": 20, None: 500}, {"a": 7}, {"a": 5, "b": 5, "c": 0, "d": 40, "e": 1}])
+def test_targets_match_brute_force(spark, sizes):
+    rows = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
+    got = {r.source: r.target for r in source_mix.source_targets(rows).collect()}
+    assert got == pytest.approx(brute_targets(sizes, (3, 1, 2), 1.5, 2))
+
+
+@pytest.mark.parametrize("weight", [0.1, 0.4, 1.0])
+def test_documents_of_any_weight_spread_over_the_key_ranges(spark, weight):
+    draws = spark.range(20000).select(source_mix.key_range(-F.log((F.col("id") + 0.5) / 20000) / weight, 100).alias("part"))
+    counts = [r["count"] for r in draws.groupBy("part").count().collect()]
+    assert max(counts) <= 20000 * 10 / 100 and len(counts) > 30
+
+
 def test_differencing_balances_windows():
     rng = np.random.default_rng(1)
     sizes = rng.integers(1, 500, 400).tolist()
@@ -127,6 +159,19 @@ def test_url_verdicts_match_brute_force(spark, most_blocks):
     assert {r.page_id: tuple(r)[1:] for r in got.collect()} == {k: brute_verdict(u, rules, listed) for k, u in enumerate(urls)}
 
 
+def test_listed_pages_of_one_folder_and_long_addresses_make_few_keys(spark):
+    pages = spark.range(300).select("id", F.concat(F.lit("http://a.b.com/x/y/"), "id").alias("url"))
+    endless = spark.createDataFrame([(300, "http://" + "a." * 50_000 + "com/" + "x/" * 200_000)], "id bigint, url string")
+    rules = spark.createDataFrame([("com", "/x/x/", "block"), (None, "/", "block")], "host string, path string, verdict string")
+    reach = url_filter._rule_reach(rules.where("host IS NOT NULL"))
+    keys = url_filter._lookup_keys(url_filter.host_of("url"), url_filter.path_of("url"), *reach)
+    assert pages.union(endless).select(F.max(F.size(keys))).first()[0] <= 5
+    got = {r.id: r.verdict for r in url_filter.filter_urls(pages.union(endless), rules, pages.where("id % 2 = 0"), id_col="id").collect()}
+    assert got == {k: "block" if k % 2 == 0 else "allow" for k in range(300)} | {300: "block"}
+    no_rules = url_filter.filter_urls(pages, rules.limit(0), pages.where("id % 2 = 0"), id_col="id")
+    assert no_rules.where("verdict = 'block'").count() == 150
+
+
 def test_filter_never_misses_a_key():
     keys = np.random.default_rng(2).integers(-2**62, 2**62, 5000)
     bits = np.zeros((200, 8), np.uint64)
