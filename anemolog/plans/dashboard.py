@@ -6,6 +6,7 @@ table and is written beside it, where a dashboard finds it under the panel's nam
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +40,21 @@ def panels(selected: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def refresh(readings: DataFrame, path: str, start, end) -> dict[str, DataFrame]:
-    """Write the selection and all panels of a range below ``path``; returns the panels, read from there."""
-    spark = readings.sparkSession
+def write_panels(merged: DataFrame, path: str, panels_of: Callable[[DataFrame], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """Write merged readings, numbered, and every panel made from them below ``path``; returns the panels, read from there."""
+    spark = merged.sparkSession
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{path}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{path}/{name}")
 
-    selected = written(ordering.index_by_time(written(select_range(readings, start, end), "merged")), "selection")
-    return {name: written(panel, name) for name, panel in panels(selected).items()}
+    selected = written(ordering.index_by_time(written(merged, "merged")), "selection")
+    return {name: written(panel, name) for name, panel in panels_of(selected).items()}
+
+
+def refresh(readings: DataFrame, path: str, start, end) -> dict[str, DataFrame]:
+    """Write the selection and all panels of a range below ``path``; returns the panels, read from there."""
+    return write_panels(select_range(readings, start, end), path, panels)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, start_date: str = "2024-10-01", end_date: str = "2024-10-15") -> DataFrame:

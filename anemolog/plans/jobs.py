@@ -14,7 +14,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemolog.operators import coverage, episodes, monitoring, ordering, questions, rolling, rollups, selection, stats, storms, wind
+from anemolog.operators import coverage, episodes, monitoring, neighbours, ordering, questions, rolling, rollups, selection, stats, storms, wind
 from anemolog.operators import merge as merging
 from anemolog.operators import wind_classes
 from anemolog.schema import CLASSIFIER_MEASURES, MEASURES, PCA_FEATURES
@@ -202,6 +202,11 @@ def turbulence_fluxes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storms.turbulence_fluxes(merged(spark, tables_dir, storms.SONIC_MEASURES))
 
 
+def neighbour_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of each station's temperature and humidity from its five nearest stations, day by day."""
+    return neighbours.neighbour_check(merged(spark, tables_dir, neighbours.COMPARED_MEASURES), load_stations(spark, tables_dir, active_only=False))
+
+
 def thermal_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling.thermal_stability(indexed(spark, tables_dir, ["temp_c", "w"]))
 
@@ -450,6 +455,12 @@ def read_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.read_predictions(load_table(spark, tables_dir, "analysis_results"))
 
 
+def read_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from anemolog.sources import results
+
+    return results.read_pca(load_table(spark, tables_dir, "analysis_results"))
+
+
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     from anemolog.sources import results
 
