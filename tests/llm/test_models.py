@@ -53,6 +53,19 @@ def test_quality_classifier_on_unseen_rows(spark, graded):
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
+def test_the_quality_filter_removes_junk_and_keeps_whole_rows(spark, graded):
+    docs, labels = tables(spark, graded)
+    docs = docs.withColumnsRenamed({"score": "doc"}).selectExpr("*", "doc_id AS id", "'clash' AS predicted")
+    kept = quality_classifier.keep_good_documents(docs, labels)
+    assert kept.columns == docs.columns
+    rows = [r for r in kept.collect() if r.doc_id < 9000]
+    good = {k for k, _, quality, _ in graded if quality}
+    assert len({r.doc_id for r in rows} & good) > 0.97 * len(good)
+    assert sum(r.doc_id not in good for r in rows) < 0.1 * (len(graded) - len(good))
+    texts = {k: t for k, t, _, _ in graded}
+    assert all(r.text == texts[r.doc_id] and r.predicted == r.doc == "clash" and r.id == r.doc_id for r in rows)
+
+
 def test_prior_is_the_share_of_positives_in_the_mixture():
     rng = np.random.default_rng(0)
     positive, mixture = rng.normal(2, 1, 5000), np.concatenate([rng.normal(2, 1, 3500), rng.normal(-3, 1, 1500)])
