@@ -62,9 +62,11 @@ def read_buckets(spark: SparkSession, state_dir: str) -> DataFrame:
 def rollup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's readings into fresh rollups and return the final buckets."""
     from anemolog.sources.store import scratch_path
+    from anemolog.sources.tables import stream_source
 
+    source, pattern = stream_source(spark, tables_dir, "readings")
     state = scratch_path(spark, "rollup-state")
-    query = start_rollup_stream(spark, tables_dir, state, os.path.join(state, "_checkpoint"), "readings.parquet")
+    query = start_rollup_stream(spark, source, state, os.path.join(state, "_checkpoint"), pattern)
     query.awaitTermination()
     return read_buckets(spark, state)
 

@@ -28,6 +28,14 @@ def test_ingest_stream_matches_sql(spark, sf001, odd_dir, folder):
     assert_same(jobs.ingest_stream(spark, tables), duckdb_frame(tables, ingest.INGEST_STREAM_SQL), ["station_id", "ts"])
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
+    for name in ("readings", "feed_lines", "landed_files"):
+        load_table(spark, sf0001, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert_same(jobs.rollup_stream(spark, scratch), duckdb_frame(sf0001, rollups.ROLLUP_STREAM_SQL),
+                ["station_id", "bucket_start"], rel=1e-9, abs_tol=1e-9)
+    assert_same(jobs.ingest_stream(spark, scratch), duckdb_frame(sf0001, ingest.INGEST_STREAM_SQL), ["station_id", "ts"])
+
+
 def _split_by(df, column, out_dir, groups):
     """Write ``df`` as one Parquet folder per group of ``column`` values, returning the folders."""
     values = sorted(r[0] for r in df.select(column).distinct().collect())
