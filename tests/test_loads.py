@@ -43,6 +43,24 @@ def landed(spark, station, day, times):
     return files, spark.createDataFrame(lines, "file_id bigint, line_no bigint, text string"), name
 
 
+def test_large_file_ids_get_sequence_numbers_of_their_own(spark):
+    files, lines, _ = landed(spark, "a", dt.date(2024, 11, 30), ["2024-11-30 00:00:00", "2024-11-30 00:00:01"])
+    ids = [5, 1 << 31, 200_000_000_000]
+    each = F.explode(F.array(*map(F.lit, ids))).alias("file_id")
+    rows = store.new_rows(files.select(each, *files.columns[1:]), lines.select(each, *lines.columns[1:])).orderBy("seq").collect()
+    assert len({r["seq"] for r in rows}) == 6 and [r["ts"].second for r in rows] == [0, 1] * 3
+
+
+@pytest.mark.parametrize("job", [
+    jobs.ingest_daily_files,
+])
+def test_jobs_take_large_file_ids(spark, sf0001, scratch, job):
+    load_table(spark, sf0001, "readings").write.parquet(f"{scratch}/readings.parquet")
+    for name in ("landed_files", "feed_lines"):
+        load_table(spark, sf0001, name).withColumn("file_id", F.col("file_id") + (1 << 31)).write.parquet(f"{scratch}/{name}.parquet")
+    assert job(spark, scratch).count() == job(spark, sf0001).count() > 0
+
+
 @pytest.mark.parametrize("nightly", [True, False])
 def test_reload_removes_rows_past_midnight(spark, sf0001, nightly):
     table = jobs._scratch_table(spark, sf0001)
