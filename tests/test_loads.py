@@ -52,7 +52,7 @@ def test_large_file_ids_get_sequence_numbers_of_their_own(spark):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.ingest_daily_files,
+    jobs.ingest_daily_files, jobs.nightly_load,
 ])
 def test_jobs_take_large_file_ids(spark, sf0001, scratch, job):
     load_table(spark, sf0001, "readings").write.parquet(f"{scratch}/readings.parquet")
