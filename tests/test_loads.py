@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from anemolog.operators import episodes, validity
 from anemolog.operators.ordering import index_by_time
-from anemolog.plans import jobs
+from anemolog.plans import jobs, range_report
 from anemolog.schema import CSV_HEADER_LINE, READINGS_COLUMNS
 from anemolog.sources import store
 from anemolog.sources.tables import load_table
@@ -52,7 +52,7 @@ def test_large_file_ids_get_sequence_numbers_of_their_own(spark):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.ingest_daily_files, jobs.nightly_load,
+    jobs.ingest_daily_files, jobs.nightly_load, range_report.range_report,
 ])
 def test_jobs_take_large_file_ids(spark, sf0001, scratch, job):
     load_table(spark, sf0001, "readings").write.parquet(f"{scratch}/readings.parquet")
