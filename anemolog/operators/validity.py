@@ -6,9 +6,10 @@ The rules are plain data, so a station network with other sensors passes its own
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anemolog.sources.tables import clean_measures
@@ -39,13 +40,26 @@ def broken_rules(rules: Sequence[RangeRule] = RANGE_RULES) -> Column:
     return F.array_compact(F.array(*found))
 
 
+@contextmanager
+def files_side_by_side(spark: SparkSession, most: int):
+    """Let a task write to up to ``most`` partitions at once, so that it need not sort its rows; then restore the setting."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_checked(readings: DataFrame, path: str, rules: Sequence[RangeRule] = RANGE_RULES) -> tuple[DataFrame, DataFrame]:
     """Write every row of ``readings`` to one of two tables below ``path``; returns the valid and the invalid rows.
 
     Both are written in one pass over the readings. The invalid ones come with their ``reasons``.
     """
     checked = clean_measures(readings).withColumn("reasons", broken_rules(rules)).withColumn("valid", F.size("reasons") == 0)
-    checked.write.partitionBy("valid").parquet(path)
+    with files_side_by_side(readings.sparkSession, 2):
+        checked.write.partitionBy("valid").parquet(path)
     back = readings.sparkSession.read.schema(checked.schema).parquet(path)
     return back.where("valid").select(*readings.columns), back.where("NOT valid").select(*readings.columns, "reasons")
 

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from anemolog.operators import episodes, validity
@@ -106,6 +107,15 @@ def test_every_row_is_valid_or_invalid(spark, odd_dir, scratch):
     assert valid.select(F.size(validity.broken_rules()).alias("n")).where("n > 0").count() == 0
 
 
+def test_rows_are_set_aside_without_sorting_them(spark, odd_dir, scratch, monkeypatch):
+    writers = []
+    partition_by = DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *cols: writers.append(
+        spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) or partition_by(self, *cols))
+    validity.write_checked(load_table(spark, odd_dir, "readings"), f"{scratch}/unsorted")
+    assert writers == ["2"] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_rules_take_limits_and_missing_values_as_valid(spark):
     values = [(0.0, []), (360.0, []), (-0.001, ["azimuth"]), (math.inf, ["azimuth"]), (math.nan, []), (None, [])]
     rows = spark.createDataFrame([(v,) for v, _ in values], "azimuth_deg double")
