@@ -62,6 +62,16 @@ def test_jobs_take_large_file_ids(spark, sf0001, scratch, job):
     assert job(spark, scratch).count() == job(spark, sf0001).count() > 0
 
 
+def test_file_ids_of_any_size_get_sequence_numbers(spark):
+    # Made-up lines of files whose ids leave no room for line numbers.
+    ids = [7, 1 << 38, 10 ** 15, (1 << 63) - 1, -4]
+    files = spark.createDataFrame([(i, f"/landing/s{k}/2024_11_27_weather_station_data.csv", f"s{k}", dt.datetime(2024, 11, 28)) for k, i in enumerate(ids)],
+                                  "file_id bigint, path string, station_id string, modified_at timestamp_ntz")
+    lines = spark.createDataFrame([(i, n, f"2024-11-27 00:00:0{n}") for i in ids for n in (1, 2)], "file_id bigint, line_no bigint, text string")
+    got = store.new_rows(files, lines).orderBy("station_id", "ts").collect()
+    assert len({r["seq"] for r in got}) == 10 and all(a["seq"] + 1 == b["seq"] for a, b in zip(got[::2], got[1::2]))
+
+
 @pytest.mark.parametrize("nightly", [True, False])
 def test_reload_removes_rows_past_midnight(spark, sf0001, nightly):
     table = jobs._scratch_table(spark, sf0001)
