@@ -78,16 +78,24 @@ def question_summaries(context: DataFrame, questions: DataFrame, summaries: Data
     ``context`` is ``question_context``'s output, ``summaries`` one JSON
     record per (station_id, date). A question naming no station gets every
     station's records for its days. A question's records are bounded by its
-    days (a month at most) times the stations.
+    days (a month at most) times the stations. Questions that ask for the same
+    days of the same station share one text, which is put together once.
     """
-    days = context.select("question_id", F.explode("days").alias("_day"))
-    scoped = days.join(questions.select("question_id", F.col("station_id").alias("_scope")), "question_id")
-    records_by_day = summaries.select(F.col("station_id").alias("_sid"), F.col("date").alias("_sdate"), "summary")
-    joined = scoped.join(records_by_day, (F.col("_day") == F.col("_sdate"))
-                         & (F.col("_scope").isNull() | (F.col("_scope") == F.col("_sid"))))
-    records = joined.groupBy("question_id").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("_day").alias("date"), F.col("_sid").alias("station_id"), F.col("summary")))).alias("_r"))
-    return context.select("question_id", "n_days").join(records, "question_id", "left").select(
-        "question_id", "n_days", F.coalesce(F.size("_r"), F.lit(0)).cast("int").alias("n_records"),
-        F.coalesce(F.concat_ws("\n", F.transform("_r", lambda r: r["summary"])), F.lit("")).alias("context"),
+    scopes = questions.select("question_id", F.col("station_id").alias("scope"))
+    asked = context.select("question_id", "days").join(scopes, "question_id").groupBy("question_id").agg(
+        F.array_sort(F.collect_list(F.struct("scope", "days"))).alias("_asked"))
+    # The smallest id among questions that ask for the same stands for them all.
+    shared = asked.groupBy("_asked").agg(F.min("question_id").alias("_first"))
+    wanted = shared.select("_first", F.explode("_asked").alias("_a")).select(
+        "_first", F.col("_a.scope").alias("_scope"), F.explode("_a.days").alias("date"))
+    records = summaries.select("station_id", "date", "summary")
+    of_all = wanted.where(F.col("_scope").isNull()).drop("_scope").join(records, "date")
+    of_one = wanted.where(F.col("_scope").isNotNull()).withColumnRenamed("_scope", "station_id").join(records, ["station_id", "date"])
+    texts = of_all.unionByName(of_one).groupBy("_first").agg(
+        F.array_sort(F.collect_list(F.struct("date", "station_id", "summary"))).alias("_r")).select(
+        "_first", F.size("_r").alias("_n"), F.concat_ws("\n", F.transform("_r", lambda r: r["summary"])).alias("_text"))
+    places = asked.join(shared, "_asked").select("question_id", "_first")
+    return context.select("question_id", "n_days").join(places, "question_id", "left").join(texts, "_first", "left").select(
+        "question_id", "n_days", F.coalesce("_n", F.lit(0)).cast("int").alias("n_records"),
+        F.coalesce("_text", F.lit("")).alias("context"),
     )
