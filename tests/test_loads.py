@@ -173,3 +173,9 @@ def test_each_station_gets_one_export_with_one_header(spark, sf0001, scratch):
             assert text[0] == CSV_HEADER_LINE and CSV_HEADER_LINE not in text[1:] and len(text) == r["n_rows"] + 1
     with pytest.raises(ValueError):
         store.export_landed_days(files, lines, f"{scratch}/none", "1999-01-01")
+
+
+def test_a_filter_on_good_lines_splits_each_line_a_few_times(spark, sf0001):
+    good = jobs.read_daily_csv(spark, sf0001)
+    filters = [line for line in good._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and max(line.count("split(") for line in filters) <= 4
