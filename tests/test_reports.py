@@ -43,3 +43,18 @@ def test_model_run_summarises_each_station_and_model(spark, sf0001):
     rows = reports.ml_evaluate(spark, sf0001, sweep=False).collect()
     assert len({(r["station_id"], r["model"]) for r in rows}) == len(rows) == 3 * len({r["station_id"] for r in rows})
     assert all(0 <= r["accuracy"] <= 1 and r["ml_documents"] >= 1 for r in rows)
+
+
+@pytest.mark.parametrize("report", [reports.publish_results, reports.ml_evaluate])
+def test_readings_are_merged_once(spark, sf0001, monkeypatch, report):
+    class Seen(Exception):
+        pass
+
+    def look(rows, *_):
+        raise Seen(rows._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(stats, "correlation_matrix", look)
+    monkeypatch.setattr(reports, "_evaluated", lambda spark, merged, *_: look(merged))
+    with pytest.raises(Seen) as seen:
+        report(spark, sf0001)
+    assert "Aggregate" not in str(seen.value)
